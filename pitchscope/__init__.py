@@ -16,4 +16,12 @@ Layout:
 * ``streaming`` - Structured Streaming versions of the upsert and count jobs
 """
 
+from pyspark import cloudpickle as _cloudpickle
+
+import pitchscope as _self
+
+# Functions shipped to Python workers (Pandas UDF kernels) are pickled by
+# value, so executors need no separate installation of this package.
+_cloudpickle.register_pickle_by_value(_self)
+
 __all__ = ["session"]
