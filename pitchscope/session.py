@@ -9,6 +9,7 @@ without the setting gets one.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -73,6 +74,16 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+def state_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Folder of a persistent state table fed from ``source``.
+
+    States of different sources never mix, and re-running a job on the same
+    source finds the state it left behind.
+    """
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return output_dir(spark, f"{name}/{tag}")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable target."""
     shared_dir(spark)
