@@ -13,11 +13,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchscope.functions.hashing import seeded_uniform
-from pitchscope.functions.vectors import squared_distance_to
 
 
 @dataclass
@@ -42,21 +41,42 @@ def feature_columns(dim: int, prefix: str = "x") -> list[str]:
     return [f"{prefix}{i}" for i in range(dim)]
 
 
-def nearest_centroid(cols: Sequence[Column], centroids: Sequence[Sequence[float]]) -> tuple[Column, Column]:
-    """(cluster id, squared distance) of the nearest centroid; ties go to the lowest id."""
-    d2 = [squared_distance_to(cols, c) for c in centroids]
-    best = F.least(*d2) if len(d2) > 1 else d2[0]
-    cid = F.lit(len(d2) - 1)
-    for j in range(len(d2) - 2, -1, -1):
-        cid = F.when(d2[j] == best, F.lit(j)).otherwise(cid)
-    return cid.cast("int"), best
+def _sql_double(v: float) -> str:
+    return f"({float(v)!r}D)"
+
+
+def squared_distance_sql(cols: Sequence[str], point: Sequence[float]) -> str:
+    """SQL text of the squared distance from columns to a literal point.
+
+    Built as one SQL expression so that a large unrolled sum costs a single
+    call into the JVM to build; doubles are written in round-trip form.
+    """
+    terms = [f"({c} - {_sql_double(p)}) * ({c} - {_sql_double(p)})" for c, p in zip(cols, point)]
+    return " + ".join(terms)
+
+
+def with_nearest(df: DataFrame, cols: Sequence[str], centroids: Sequence[Sequence[float]],
+                 out: str = "cluster_id", dist: str = "_d2") -> DataFrame:
+    """Add the nearest centroid's id (ties to the lowest) and its squared distance.
+
+    Distances to each centroid are projected once as columns and then
+    compared, which keeps every expression tree small.
+    """
+    k = len(centroids)
+    dcols = [f"_dist{j}" for j in range(k)]
+    with_d = df.select("*", *[F.expr(squared_distance_sql(cols, centroids[j])).alias(dcols[j])
+                              for j in range(k)])
+    best = f"least({', '.join(dcols)})" if k > 1 else dcols[0]
+    cases = " ".join(f"WHEN {dcols[j]} = {dist} THEN {j}" for j in range(k - 1))
+    cid = f"CAST(CASE {cases} ELSE {k - 1} END AS INT)" if k > 1 else "CAST(0 AS INT)"
+    return (with_d.select("*", F.expr(best).alias(dist))
+            .select(*[c for c in df.columns], dist, F.expr(cid).alias(out)))
 
 
 def assign(points: DataFrame, id_col: str, cols: Sequence[str],
            centroids: Sequence[Sequence[float]], out: str = "cluster_id") -> DataFrame:
     """Label each point with its nearest centroid."""
-    cid, d2 = nearest_centroid([F.col(c) for c in cols], centroids)
-    return points.withColumn(out, cid).withColumn("_d2", d2)
+    return with_nearest(points, cols, centroids, out)
 
 
 def kmeans_pp_seeds(points: DataFrame, id_col: str, cols: Sequence[str], k: int,
@@ -68,7 +88,6 @@ def kmeans_pp_seeds(points: DataFrame, id_col: str, cols: Sequence[str], k: int,
     d2 from the chosen seeds, which draws it with probability proportional
     to d2 (exponential race).  Each draw is one aggregate returning one row.
     """
-    colv = [F.col(c) for c in cols]
     u0 = seeded_uniform(seed, "kmeans-seed-0", F.col(id_col))
     first = points.select(F.min(F.struct(u0.alias("k"), F.col(id_col).alias("id"),
                                          *[F.col(c) for c in cols])).alias("s")).first()["s"]
@@ -77,8 +96,8 @@ def kmeans_pp_seeds(points: DataFrame, id_col: str, cols: Sequence[str], k: int,
     ids = [first["id"]]
     seeds = [[float(first[c]) for c in cols]]
     for r in range(1, k):
-        d2 = [squared_distance_to(colv, s) for s in seeds]
-        nearest = F.least(*d2) if len(d2) > 1 else d2[0]
+        d2 = [f"({squared_distance_sql(cols, s)})" for s in seeds]
+        nearest = F.expr(f"least({', '.join(d2)})" if len(d2) > 1 else d2[0])
         u = seeded_uniform(seed, f"kmeans-seed-{r}", F.col(id_col))
         key = -F.log(u) / F.col("_d2")
         row = (points.withColumn("_d2", nearest).filter(F.col("_d2") > 0)
@@ -94,13 +113,15 @@ def kmeans_pp_seeds(points: DataFrame, id_col: str, cols: Sequence[str], k: int,
 
 def update_centroids(points: DataFrame, id_col: str, cols: Sequence[str],
                      centroids: Sequence[Sequence[float]]) -> list[list[float]]:
-    """One Lloyd step: mean of each cluster's points; an empty cluster keeps its centroid."""
-    assigned = assign(points, id_col, cols, centroids)
-    rows = (assigned.groupBy("cluster_id")
-            .agg(*[F.avg(c).alias(c) for c in cols]).collect())
+    """One Lloyd step: mean of each cluster's points; an empty cluster keeps its centroid.
+
+    A grouped average with map-side partial aggregation; k rows come back.
+    """
+    assigned = with_nearest(points.select(*cols), cols, centroids, out="_c")
+    rows = assigned.groupBy("_c").agg(*[F.avg(c).alias(c) for c in cols]).collect()
     new = [list(c) for c in centroids]
     for r in rows:
-        new[r["cluster_id"]] = [float(r[c]) for c in cols]
+        new[r["_c"]] = [float(r[c]) for c in cols]
     return new
 
 

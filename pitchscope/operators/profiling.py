@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,23 +57,51 @@ def pearson(a: str, b: str) -> tuple[Column, Column]:
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Every ordered pair of columns with its pair count and correlation (one pass)."""
-    aggs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            n, r = pearson(a, b)
-            aggs += [n.alias(f"n{i}_{j}"), r.alias(f"r{i}_{j}")]
-    row = df.agg(*aggs)
+    """Every ordered pair of columns with its pairwise-complete row count and Pearson r.
+
+    Rows are grouped by their null pattern: inside one pattern every present
+    column is complete, so sums and cross products of the mean-centred values
+    per pattern (a few groups, each a single partially aggregated pass) give
+    every pair's moments.  The pairwise coefficients are then combined from
+    at most 2^d small rows.  A side that is constant over the pair's rows
+    gives null.
+    """
+    d = len(cols)
+    xs = [F.col(c).cast("double") for c in cols]
+    means = df.agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(xs)]).first()
+    centred = [F.coalesce(x - F.lit(means[f"m{i}"] or 0.0), F.lit(0.0)) for i, x in enumerate(xs)]
+    mask = F.lit(0)
+    for i, x in enumerate(xs):
+        mask = mask + F.when(x.isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(centred[i]).alias(f"s{i}") for i in range(d)]
+    aggs += [F.sum(centred[i] * centred[j]).alias(f"p{i}_{j}") for i in range(d) for j in range(i, d)]
+    groups = df.groupBy(mask.alias("mask")).agg(*aggs).collect()
+
     cells = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
+    for i in range(d):
+        for j in range(d):
             lo, hi = min(i, j), max(i, j)
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                  F.col(f"n{lo}_{hi}").cast("bigint").alias("pairs"),
-                                  F.col(f"r{lo}_{hi}").alias("correlation")))
-    return row.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+            n = sx = sy = sxx = syy = sxy = 0.0
+            for g in groups:
+                m = g["mask"]
+                if not (m >> i) & 1 or not (m >> j) & 1:
+                    continue
+                n += g["n"]
+                sx += g[f"s{i}"]
+                sy += g[f"s{j}"]
+                sxx += g[f"p{i}_{i}"]
+                syy += g[f"p{j}_{j}"]
+                sxy += g[f"p{lo}_{hi}"]
+            r = None
+            if n >= 2:
+                vx = sxx - sx * sx / n
+                vy = syy - sy * sy / n
+                if vx > 0 and vy > 0:
+                    r = max(-1.0, min(1.0, (sxy - sx * sy / n) / math.sqrt(vx * vy)))
+            cells.append((cols[i], cols[j], int(n), r))
+    return df.sparkSession.createDataFrame(
+        cells, "col_a string, col_b string, pairs bigint, correlation double")
 
 
 def joint_bins(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
