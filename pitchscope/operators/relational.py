@@ -14,6 +14,20 @@ from pitchscope.functions.text import normalize_whitespace
 BROADCAST_ROW_LIMIT = 200_000
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's task slots when it has fewer partitions.
+
+    A table stored as one large row group scans as one task; row-heavy work
+    (text parsing, CSV writing) then runs serially.  Large inputs already
+    come in many splits and are left as they are, so no shuffle is added at
+    scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def resolve_column(df: DataFrame, candidates: Sequence[str], table: str) -> str:
     """The first of several candidate column names present in ``df``.
 
