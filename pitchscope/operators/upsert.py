@@ -7,12 +7,14 @@ table.  That is what makes the stream sinks exactly-once under replays.
 
 Each merge writes a complete new version folder and then appends a one-row
 commit record; readers take the highest committed version, so a crash
-mid-write never exposes a half-written table.
+mid-write never exposes a half-written table and no earlier data is
+deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,15 @@ MOVE_ORDER = ("scraped_at", "transfer_fee", "value_at_transfer", "season_name",
 
 
 class VersionedTable:
-    """A table stored as committed versions under one folder."""
+    """A table stored as committed versions under one folder.
+
+    Every write goes to a fresh version folder named by a sequence number
+    and a random token, and is then recorded by appending a one-row commit
+    record (version, folder).  Readers take the highest committed version.
+    Nothing is ever deleted or overwritten, so a crash mid-write leaves the
+    previous version readable, and an interrupted attempt never collides
+    with its retry.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -39,23 +49,37 @@ class VersionedTable:
     def _commits(self) -> str:
         return f"{self.path}/_commits"
 
-    def latest_version(self) -> int | None:
+    def _latest(self):
         try:
-            row = self.spark.read.parquet(self._commits).agg(F.max("version")).first()
+            commits = self.spark.read.parquet(self._commits)
         except AnalysisException:
             return None
-        return None if row is None or row[0] is None else int(row[0])
+        return commits.orderBy(F.desc("version")).select("version", "folder").first()
+
+    def latest_version(self) -> int | None:
+        row = self._latest()
+        return None if row is None else int(row["version"])
+
+    def latest_path(self) -> str | None:
+        row = self._latest()
+        return None if row is None else row["folder"]
 
     def read(self) -> DataFrame | None:
-        v = self.latest_version()
-        return None if v is None else self.spark.read.parquet(f"{self.path}/v={v:08d}")
+        folder = self.latest_path()
+        return None if folder is None else self.spark.read.parquet(folder)
 
-    def commit(self, df: DataFrame) -> DataFrame:
+    def write(self, writer) -> str:
+        """Write a new version with ``writer(folder)`` and commit it; returns the folder."""
         v = (self.latest_version() or 0) + 1
-        target = f"{self.path}/v={v:08d}"
-        df.write.mode("overwrite").parquet(target)
-        self.spark.createDataFrame([(v,)], "version int").write.mode("append").parquet(self._commits)
-        return self.spark.read.parquet(target)
+        folder = f"{self.path}/v={v:08d}-{uuid.uuid4().hex[:8]}"
+        writer(folder)
+        self.spark.createDataFrame([(v, folder)], "version int, folder string").write.mode(
+            "append").parquet(self._commits)
+        return folder
+
+    def commit(self, df: DataFrame) -> DataFrame:
+        folder = self.write(lambda f: df.write.parquet(f))
+        return self.spark.read.parquet(folder)
 
 
 def _revision_id(cols: Sequence[str]):

@@ -13,7 +13,7 @@ from pitchscope.functions.seasons import LATEST_SEASON, season_from_date, season
 from pitchscope.functions.text import coerce_numeric
 from pitchscope.operators.aggregates import conditional_sums, sum_by
 from pitchscope.operators.relational import fill_zero, merge_outer, top_k_per_group
-from pitchscope.session import output_dir
+from pitchscope.sources.sinks import publish
 from pitchscope.sources.tables import read_table
 
 # The twelve performance metrics, in the order every feature table uses.
@@ -154,10 +154,8 @@ def career_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a table to its output folder, replacing earlier output, and read it back."""
-    path = output_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Publish a table as the new current version of its output and read it back."""
+    return publish(spark, df, name)
 
 
 def career_features(spark: SparkSession, root: str) -> DataFrame:

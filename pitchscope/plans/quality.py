@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchscope.session import output_dir
+from pitchscope.sources.sinks import publish
 from pitchscope.sources.tables import read_table
 
 # References checked: (table, column, target table, target key).
@@ -65,5 +65,5 @@ def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
         orphans = (table(name).filter(F.col(col).isNotNull())
                    .join(targets.withColumnRenamed("key", col).distinct(), col, "left_anti")
                    .withColumn("source_table", F.lit(name)).withColumn("source_column", F.lit(col)))
-        orphans.write.mode("overwrite").parquet(output_dir(spark, f"quarantine/{name}.{col}"))
+        publish(spark, orphans, f"quarantine/{name}.{col}")
     return reduce(DataFrame.unionByName, parts)

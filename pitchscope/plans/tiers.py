@@ -20,7 +20,8 @@ from pitchscope.operators.pca import fit_pca, project
 from pitchscope.operators.relational import filter_active
 from pitchscope.operators.scaling import Standardizer, fit_standardizer
 from pitchscope.plans.features import career_feature_table, write_table
-from pitchscope.session import ensure_checkpoint_dir, output_dir
+from pitchscope.session import ensure_checkpoint_dir
+from pitchscope.sources.sinks import publish_with
 from pitchscope.sources.vectors import read_vectors, write_vectors
 
 # The ten clustering features, in vector order.
@@ -91,8 +92,9 @@ def standardized_career_features(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_input_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the clustering matrix as id-first headerless TSV and read it back."""
-    path = output_dir(spark, "cluster_input")
-    write_vectors(standardized_career_features(spark, root), "player_id", "features", path)
+    feats = standardized_career_features(spark, root)
+    path = publish_with(spark, "cluster_input",
+                        lambda folder: write_vectors(feats, "player_id", "features", folder))
     return read_vectors(spark, path, id_first=True).withColumnRenamed("id", "player_id")
 
 

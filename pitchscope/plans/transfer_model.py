@@ -19,7 +19,8 @@ from pitchscope.operators.knn import knn_join, vote
 from pitchscope.operators.sampling import seeded_top_n_per_group, stratified_split as split_rows
 from pitchscope.operators.scaling import Standardizer, fit_array_standardizer
 from pitchscope.plans.features import FEATURE_COLUMNS, transfer_feature_table, write_table
-from pitchscope.session import ensure_checkpoint_dir, output_dir
+from pitchscope.session import ensure_checkpoint_dir
+from pitchscope.sources.sinks import current, publish
 
 K = 3
 SEED = 42
@@ -126,20 +127,23 @@ def transfer_classification_report(spark: SparkSession, root: str) -> DataFrame:
     return metrics.classification_report(predictions(spark, root).cache())
 
 
-def store_model(spark: SparkSession, run: SplitRun, k: int = K) -> str:
-    """Write the model table (scaled train rows, scaler vectors, k), replacing any earlier one."""
-    path = output_dir(spark, "transfer_knn_model")
+MODEL_TABLE = "transfer_knn_model"
+
+
+def store_model(spark: SparkSession, run: SplitRun, k: int = K) -> None:
+    """Publish the model table (scaled train rows, scaler vectors, k) as the current model."""
     means = F.array(*[F.lit(float(m)) for m in run.scaler.means])
     devs = F.array(*[F.lit(float(s or 0.0)) for s in run.scaler.deviations])
-    (run.train().select("id", "label", "features", means.alias("means"), devs.alias("deviations"),
-                        F.lit(k).cast("int").alias("k"))
-     .write.mode("overwrite").parquet(path))
-    return path
+    publish(spark, run.train().select("id", "label", "features", means.alias("means"),
+                                      devs.alias("deviations"), F.lit(k).cast("int").alias("k")),
+            MODEL_TABLE)
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[DataFrame, Standardizer, int]:
-    """Reload a stored model: train rows, the scaler and k."""
-    model = spark.read.parquet(path)
+def load_model(spark: SparkSession) -> tuple[DataFrame, Standardizer, int]:
+    """Reload the current model: train rows, the scaler and k."""
+    model = current(spark, MODEL_TABLE)
+    if model is None:
+        raise ValueError(f"no stored model table '{MODEL_TABLE}'")
     head = model.select("means", "deviations", "k").first()
     if head is None:
         return model, Standardizer(tuple(), tuple(), tuple()), K
@@ -160,8 +164,8 @@ def score_with_model(spark: SparkSession, model: DataFrame, st: Standardizer, k:
 def knn_model_store(spark: SparkSession, root: str) -> DataFrame:
     """Store the fitted model as a table and return it as read back from storage."""
     run = prepare(spark, root)
-    path = store_model(spark, run)
-    model, _, _ = load_model(spark, path)
+    store_model(spark, run)
+    model, _, _ = load_model(spark)
     return model
 
 

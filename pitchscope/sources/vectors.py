@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 
 def write_vectors(df: DataFrame, id_col: str | None, vec_col: str, path: str) -> None:
-    """Write vectors as headerless TSV text, replacing earlier output."""
+    """Write vectors as headerless TSV text into a new folder ``path``."""
     values = F.array_join(F.transform(vec_col, lambda x: x.cast("string")), "\t")
     line = F.concat_ws("\t", F.col(id_col).cast("string"), values) if id_col else values
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.text(path)
 
 
 def read_vectors(spark: SparkSession, path: str, id_first: bool = False) -> DataFrame:
