@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchscope.functions.text import split_distinct, unordered_pair
-from pitchscope.operators.relational import grid, top_k
+from pitchscope.operators.relational import BROADCAST_ROW_LIMIT, grid, top_k
 
 
 def list_pairs(df: DataFrame, key: str, list_col: str) -> DataFrame:
@@ -42,12 +42,14 @@ def fill_grid(axis_rows: DataFrame, axis_cols: DataFrame, cells: DataFrame,
               keys: tuple[str, str], value: str) -> DataFrame:
     """Place cell values onto the grid of two small axes; absent cells are 0.
 
-    Cells outside the axes are ignored.  The grid side is small, so the cells
-    are first cut to it with a broadcast join.
+    Cells outside the axes are ignored.  When the counted grid size is within
+    the broadcast limit, the cells are first cut to it with a broadcast join.
     """
-    g = grid(axis_rows, axis_cols)
+    g, size = grid(axis_rows, axis_cols)
     keys_only = g.select(*keys)
-    hits = cells.join(F.broadcast(keys_only), list(keys), "inner")
+    if size <= BROADCAST_ROW_LIMIT:
+        keys_only = F.broadcast(keys_only)
+    hits = cells.join(keys_only, list(keys), "inner")
     return (g.join(hits, list(keys), "left")
             .withColumn(value, F.coalesce(F.col(value), F.lit(0)).cast("bigint")))
 

@@ -144,13 +144,14 @@ def dense_axis(df: DataFrame, value_col: str, order: Sequence[Column], rank_col:
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def grid(rows: DataFrame, cols: DataFrame) -> DataFrame:
-    """Every combination of a row-axis frame and a column-axis frame.
+def grid(rows: DataFrame, cols: DataFrame) -> tuple[DataFrame, int]:
+    """Every combination of a row-axis frame and a column-axis frame, with its size.
 
     Both axes are small derived frames (distinct keys of a ranked list or
-    of a country list); the product is the output grid itself.  The column
-    axis is broadcast when its size is checked to be small.
+    of a country list); the product is the output grid itself.  Axis sizes
+    are counted first, and the column axis is broadcast only when that count
+    is within the broadcast limit.
     """
-    n = cols.count()
-    right = F.broadcast(cols) if n <= BROADCAST_ROW_LIMIT else cols
-    return rows.crossJoin(right)
+    n_rows, n_cols = rows.count(), cols.count()
+    right = F.broadcast(cols) if n_cols <= BROADCAST_ROW_LIMIT else cols
+    return rows.crossJoin(right), n_rows * n_cols

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchscope.operators.relational import BROADCAST_ROW_LIMIT
 from pitchscope.sources.sinks import publish
 from pitchscope.sources.tables import read_table
 
@@ -26,28 +25,34 @@ REFERENCES = (
 )
 
 
-def reference_counts(refs: DataFrame, col: str, targets: DataFrame) -> DataFrame:
-    """rows, null refs, orphan refs and distinct orphans of one reference column.
+def orphan_ids(refs: DataFrame, col: str, targets: DataFrame) -> DataFrame:
+    """Distinct non-null ids of a reference column with their row counts, marked when orphaned.
 
-    References are first counted per distinct id (map-side combined, so a hot
+    References are counted per distinct id first (map-side combined, so a hot
     id costs one row), and only the distinct ids meet the target keys.
     """
     per_id = refs.groupBy(F.col(col).alias("ref")).agg(F.count(F.lit(1)).alias("n"))
     keys = targets.select(F.col("key").alias("ref")).distinct().withColumn("hit", F.lit(True))
-    marked = per_id.join(keys, "ref", "left")
-    orphan = F.col("ref").isNotNull() & F.col("hit").isNull()
+    return per_id.join(keys, "ref", "left").withColumn(
+        "orphan", F.col("ref").isNotNull() & F.col("hit").isNull())
+
+
+def reference_counts(marked: DataFrame) -> DataFrame:
+    """rows, null refs, orphan refs and distinct orphans of one reference column."""
     return marked.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_refs"),
-        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_refs"),
-        F.count_if(orphan).cast("bigint").alias("distinct_orphans"))
+        F.coalesce(F.sum(F.when(F.col("orphan"), F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_refs"),
+        F.count_if(F.col("orphan")).cast("bigint").alias("distinct_orphans"))
 
 
 def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
     """Count references to unknown players and clubs; quarantine the orphan rows.
 
-    Orphan rows of each reference are written to ``quarantine/<table>.<column>``
-    with the table and column names attached.
+    Orphan rows of each reference are published as ``quarantine/<table>.<column>``
+    with the table and column names attached.  The orphan id set is usually
+    small: when its counted size fits the broadcast limit, the fact table is
+    filtered with a broadcast semi join and never shuffled.
     """
     tables = {}
 
@@ -56,14 +61,20 @@ def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
             tables[name] = read_table(spark, root, name)
         return tables[name]
 
-    parts = []
+    rows = []
     for name, col, target, key in REFERENCES:
         targets = table(target).select(F.col(key).alias("key"))
-        counts = reference_counts(table(name), col, targets)
-        parts.append(counts.select(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"),
-                                   F.lit(target).alias("target"), "*"))
-        orphans = (table(name).filter(F.col(col).isNotNull())
-                   .join(targets.withColumnRenamed("key", col).distinct(), col, "left_anti")
+        marked = orphan_ids(table(name), col, targets).cache()
+        counts = reference_counts(marked).first()
+        rows.append((name, col, target, counts["rows"], counts["null_refs"], counts["orphan_refs"],
+                     counts["distinct_orphans"]))
+        ids = marked.filter(F.col("orphan")).select(F.col("ref").alias(col))
+        if counts["distinct_orphans"] <= BROADCAST_ROW_LIMIT:
+            ids = F.broadcast(ids)
+        orphans = (table(name).join(ids, col, "left_semi")
                    .withColumn("source_table", F.lit(name)).withColumn("source_column", F.lit(col)))
         publish(spark, orphans, f"quarantine/{name}.{col}")
-    return reduce(DataFrame.unionByName, parts)
+        marked.unpersist()
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, target string, rows bigint, null_refs bigint, "
+              "orphan_refs bigint, distinct_orphans bigint")
