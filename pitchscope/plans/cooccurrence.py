@@ -6,7 +6,7 @@ tables in ``root``; the helpers beneath them take DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchscope.functions.text import normalize_whitespace
@@ -14,7 +14,7 @@ from pitchscope.operators.cooccurrence import (
     endpoint_counts, fill_grid, first_appearance_axis, list_pairs, mirrored,
     pair_counts_ranked, sorted_axis, split_lists, unordered_counts)
 from pitchscope.operators.relational import resolve_column, top_k
-from pitchscope.sources.tables import read_table
+from pitchscope.sources.tables import read_raw_table, read_table
 
 TOP_K = 30
 DEFAULT_LEAGUE = "Italy Premier Division"
@@ -186,14 +186,15 @@ def teammate_country_counts(profiles: DataFrame, teammates: DataFrame) -> DataFr
 
 
 def _teammate_inputs(spark, root):
+    # The edge table is read with its stored columns so that any of the
+    # accepted teammate id names can be found.
     return (read_table(spark, root, "player_profiles"),
-            read_table(spark, root, "player_teammates_played_with"))
+            read_raw_table(spark, root, "player_teammates_played_with"))
 
 
 def teammate_country_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Teammate edges by unordered pair of birth countries, ranked by count."""
     counts = teammate_country_counts(*_teammate_inputs(spark, root))
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("edges"), F.asc("pair"))
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).select(
         "pair", "country_a", "country_b", "edges", "rank")

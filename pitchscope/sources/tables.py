@@ -96,6 +96,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         raise
 
 
+def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one table with the columns stored in its file (no declared schema).
+
+    Used where a job accepts alternative column names, which the declared
+    schema would hide.
+    """
+    path = table_path(root, name)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            raise MissingInputError(f"input table '{name}' is missing ({path})") from exc
+        raise
+
+
 def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     """Read several tables; the first missing one raises naming it."""
     return {name: read_table(spark, root, name) for name in names}

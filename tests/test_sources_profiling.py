@@ -63,3 +63,39 @@ def test_uniform_sample_exact_and_partition_free(spark):
     assert all(Counter(s1)[k] <= pool[k] for k in Counter(s1))
     small = uniform_row_sample(df.limit(5), ["a", "b"], 50, 42).count()
     assert small == 5
+
+
+def test_teammate_id_candidates(spark, scratch_dir):
+    from pitchscope.plans.cooccurrence import teammate_country_pairs
+    from pitchscope.sources.tables import MissingInputError
+
+    root = os.path.join(scratch_dir, "tables")
+    # made-up profiles and an edge table whose teammate column uses another accepted name
+    spark.createDataFrame([(1, "Italy"), (2, "Spain"), (3, None)],
+                          "player_id long, country_of_birth string").write.parquet(
+        f"{root}/player_profiles.parquet")
+    spark.createDataFrame([(1, 2), (2, 1), (1, 1), (1, 3)], "player_id long, teammateId long").write.parquet(
+        f"{root}/player_teammates_played_with.parquet")
+    got = {r["pair"]: (r["edges"], r["rank"]) for r in teammate_country_pairs(spark, root).collect()}
+    assert got == {"Italy | Spain": (2, 1), "Italy | Italy": (1, 2)}
+    bad = os.path.join(scratch_dir, "bad")
+    spark.createDataFrame([(1, "Italy")], "player_id long, country_of_birth string").write.parquet(
+        f"{bad}/player_profiles.parquet")
+    spark.createDataFrame([(1, 2)], "player_id long, mate long").write.parquet(
+        f"{bad}/player_teammates_played_with.parquet")
+    with pytest.raises(ValueError, match="player_teammates_played_with"):
+        teammate_country_pairs(spark, bad)
+    with pytest.raises(MissingInputError, match="player_profiles"):
+        teammate_country_pairs(spark, os.path.join(scratch_dir, "nowhere"))
+
+
+def test_approx_bounds_rank_error(spark):
+    from pyspark.sql import functions as F
+    vals = [float((i * 7919) % 1000) for i in range(5000)]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    lo, hi = df.agg(F.percentile_approx("v", F.array(F.lit(0.01), F.lit(0.99)), 10000)).first()[0]
+    srt = sorted(vals)
+    n = len(srt)
+    for q, got in ((0.01, lo), (0.99, hi)):
+        ranks = [i for i, v in enumerate(srt) if v == got]
+        assert min(abs(r - q * (n - 1)) for r in ranks) <= 0.001 * n
