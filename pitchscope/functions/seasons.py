@@ -20,6 +20,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_date(c, formats=("yyyy-MM-dd",)) -> Column:
+    """Lenient date parse: the first of the formats that parses; failure is null."""
+    tries = [F.try_to_timestamp(_col(c), F.lit(f)).cast("date") for f in formats]
+    return F.coalesce(*tries) if len(tries) > 1 else tries[0]
+
+
 def season_from_date(c) -> Column:
     """Season of a date: the year, plus one unless the month is January."""
     d = _col(c)

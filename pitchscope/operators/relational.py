@@ -100,6 +100,20 @@ def fill_zero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                            for c in cols})
 
 
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Distinct non-null values of a column."""
+    return df.select(col).filter(F.col(col).isNotNull()).distinct()
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str,
+                   dedupe_dim: bool = False) -> DataFrame:
+    """Inner join of facts to a dimension; duplicate dimension keys multiply rows
+    unless ``dedupe_dim`` keeps one dimension row per key."""
+    if dedupe_dim:
+        dim = dim.dropDuplicates([right_on])
+    return fact.join(dim, fact[left_on] == dim[right_on], "inner")
+
+
 def attach(base: DataFrame, frames: Sequence[DataFrame], key: str) -> DataFrame:
     """Left-join several per-key frames onto an entity table."""
     return reduce(lambda acc, f: acc.join(f, on=key, how="left"), frames, base)

@@ -37,3 +37,21 @@ def test_split_distinct(spark):
     df = _one_col(spark, ["B  A  B  C", None, "Côte d'Ivoire  France ", "   "])
     got = [r[0] for r in df.select(split_distinct("v")).collect()]
     assert got == [["A", "B", "C"], None, ["Côte d'Ivoire", "France"], []]
+
+
+def test_parse_date_formats(spark):
+    from pitchscope.functions.seasons import parse_date
+    df = _one_col(spark, ["2024-05-01", "01/05/2024", "junk", None])
+    got = [r[0] for r in df.select(parse_date("v", ("yyyy-MM-dd", "dd/MM/yyyy"))).collect()]
+    import datetime
+    assert got == [datetime.date(2024, 5, 1), datetime.date(2024, 5, 1), None, None]
+
+
+def test_prepare_model_table(spark):
+    from pitchscope.operators.cleaning import prepare_model_table
+    # made-up rows: a numeric text column, a season label kept as text
+    df = spark.createDataFrame([(1, "24/25", "€5", "x"), (2, "n/a", "€7", "y"), (3, "30/31", "€1", "z")],
+                               "player_id long, season_name string, fee string, note string")
+    out = prepare_model_table(df, ["player_id", "season_name", "fee"], season="label").collect()
+    assert [(r["player_id"], r["season_name"], r["fee"], r["season_year"]) for r in out] == [
+        (1, "24/25", 5.0, 2025)]
