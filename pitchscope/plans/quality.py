@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchscope.operators.relational import BROADCAST_ROW_LIMIT
+from pitchscope.session import run_concurrently
 from pitchscope.sources.sinks import publish
 from pitchscope.sources.tables import read_table
 
@@ -61,13 +62,14 @@ def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
             tables[name] = read_table(spark, root, name)
         return tables[name]
 
-    rows = []
-    for name, col, target, key in REFERENCES:
+    for name in {n for ref in REFERENCES for n in (ref[0], ref[2])}:
+        table(name)
+
+    def check(ref):
+        name, col, target, key = ref
         targets = table(target).select(F.col(key).alias("key"))
         marked = orphan_ids(table(name), col, targets).cache()
         counts = reference_counts(marked).first()
-        rows.append((name, col, target, counts["rows"], counts["null_refs"], counts["orphan_refs"],
-                     counts["distinct_orphans"]))
         ids = marked.filter(F.col("orphan")).select(F.col("ref").alias(col))
         if counts["distinct_orphans"] <= BROADCAST_ROW_LIMIT:
             ids = F.broadcast(ids)
@@ -75,6 +77,10 @@ def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
                    .withColumn("source_table", F.lit(name)).withColumn("source_column", F.lit(col)))
         publish(spark, orphans, f"quarantine/{name}.{col}")
         marked.unpersist()
+        return (name, col, target, counts["rows"], counts["null_refs"], counts["orphan_refs"],
+                counts["distinct_orphans"])
+
+    rows = run_concurrently(check, REFERENCES)
     return spark.createDataFrame(
         rows, "table_name string, column_name string, target string, rows bigint, null_refs bigint, "
               "orphan_refs bigint, distinct_orphans bigint")

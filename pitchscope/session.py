@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -84,6 +85,20 @@ def state_dir(spark: SparkSession, name: str, source: str) -> str:
     return output_dir(spark, f"{name}/{tag}")
 
 
+def run_concurrently(fn, items, max_workers: int = 4) -> list:
+    """Apply ``fn`` to every item from a few driver threads, keeping item order.
+
+    Independent small jobs (one per table) then share the cluster instead of
+    queuing behind each other; Spark schedules jobs from several threads
+    side by side.
+    """
+    items = list(items)
+    if len(items) <= 1 or max_workers <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable target."""
     shared_dir(spark)
