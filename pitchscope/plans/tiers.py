@@ -74,7 +74,10 @@ def fit_tiers(spark: SparkSession, root: str, k: int = 5, max_iter: int = 20,
     if k > len(TIER_NAMES):
         raise ValueError(f"only {len(TIER_NAMES)} tier names exist; k={k} is too large")
     points = load_points(spark, root)
-    model = kmeans_fit(points, "player_id", X, k=k, max_iter=max_iter, tol=tol, seed=seed)
+    # The iterations only need the id and the ten coordinates; keep those in memory.
+    narrow = points.select("player_id", *X).cache()
+    model = kmeans_fit(narrow, "player_id", X, k=k, max_iter=max_iter, tol=tol, seed=seed)
+    narrow.unpersist()
     return TierRun(points, model, k)
 
 
