@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from pitchscope.functions.seasons import season_from_date, season_from_label
-from pitchscope.functions.text import coerce_numeric, normalize_whitespace, split_distinct
+from pitchscope.functions.text import (coerce_numeric, fee_in_euros, normalize_whitespace,
+                                      split_distinct)
 
 
 def _one_col(spark, values, ddl="v string"):
@@ -20,6 +21,14 @@ def test_coerce_numeric_scrapes_digits(spark):
     assert got == [1200.0, 1.5, 0.5, None, None, None, 300.0, None]
 
 
+def test_fee_in_euros_applies_scale(spark):
+    texts = ["€1.25m", "€350k", "loan fee:€300k", "free transfer", "Free Transfer ", "€2bn", "€900",
+             "loan transfer", "End of loan", "?", "-", None]
+    got = [r[0] for r in _one_col(spark, texts).select(fee_in_euros("v")).collect()]
+    assert got == [1250000.0, 350000.0, 300000.0, 0.0, 0.0, 2e9, 900.0,
+                   None, None, None, None, None]
+
+
 def test_season_from_date(spark):
     df = spark.createDataFrame([("2024-01-31",), ("2024-02-01",), ("2024-12-31",), (None,)], "d string")
     got = [r[0] for r in df.select(season_from_date(F.to_date("d"))).collect()]
