@@ -1,4 +1,4 @@
-"""Market views: value trajectories, club spending and injury-prone players.
+"""Market views: value trajectories, club spending, agent shares and injury-prone players.
 
 All three are built from per-key aggregates (maxima of ordered structs and
 sums), so every shuffle carries partial aggregates and a very busy key such
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchscope.functions.seasons import LATEST_SEASON
-from pitchscope.functions.text import fee_in_euros
+from pitchscope.functions.text import fee_in_euros, normalize_whitespace
 from pitchscope.operators.upsert import MOVE_KEY, MOVE_ORDER
 from pitchscope.plans.features import with_label_season, with_transfer_season
+from pitchscope.plans.flows import club_leagues
 from pitchscope.sources.tables import read_table
 
 # Look-back horizons of the value trajectory, in years.
@@ -72,6 +73,54 @@ def player_value_trajectory(spark: SparkSession, root: str) -> DataFrame:
     return value_trajectories(read_table(spark, root, "player_market_value"))
 
 
+# ---------------------------------------------------------------- agent market share
+
+def latest_player_values(valuations: DataFrame) -> DataFrame:
+    """(player_id, value) of each player's latest valuation; same-day ties to the larger value."""
+    v = valuations.filter(F.col("player_id").isNotNull() & F.col("date_unix").isNotNull()
+                          & F.col("value").isNotNull())
+    return (v.groupBy("player_id").agg(F.max(_valuation()).alias("_last"))
+            .select("player_id", F.col("_last.v").alias("value")))
+
+
+def agent_shares(profiles: DataFrame, valuations: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per league and agent: players and summed latest market value, with league shares.
+
+    A player counts in the league of the current club; a club listed in two
+    leagues counts in both.  Players without a valuation add 0 to the value.
+    Agent names are whitespace-normalized; empty names are dropped.  Players
+    are summed per (agent, club) before the league join, so a big agency or a
+    busy club reaches the join as one row per pair.
+    """
+    p = (profiles.filter(F.col("player_agent_name").isNotNull() & F.col("current_club_id").isNotNull())
+         .select("player_id", normalize_whitespace("player_agent_name").alias("player_agent_name"),
+                 "current_club_id")
+         .filter(F.col("player_agent_name") != ""))
+    per_club = (p.join(latest_player_values(valuations), "player_id", "left")
+                .groupBy("player_agent_name", "current_club_id")
+                .agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_v")))
+    leagues = club_leagues(teams).filter(F.col("league") != "")
+    per_league = (per_club.join(leagues, per_club.current_club_id == leagues.club_id)
+                  .groupBy("league", "player_agent_name")
+                  .agg(F.sum("_n").alias("players"),
+                       F.coalesce(F.sum("_v"), F.lit(0.0)).alias("market_value")))
+    totals = per_league.groupBy("league").agg(F.sum("players").alias("league_players"),
+                                              F.sum("market_value").alias("league_market_value"))
+    return (per_league.join(totals, "league")
+            .select("league", "player_agent_name", "players", "league_players",
+                    (F.col("players") / F.col("league_players")).alias("player_share"),
+                    "market_value", "league_market_value",
+                    F.when(F.col("league_market_value") > 0,
+                           F.col("market_value") / F.col("league_market_value")).alias("value_share")))
+
+
+def agent_market_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each agent's share of a league's represented players and of their market value."""
+    return agent_shares(read_table(spark, root, "player_profiles"),
+                        read_table(spark, root, "player_market_value"),
+                        read_table(spark, root, "team_details"))
+
+
 # ---------------------------------------------------------------- club net spend
 
 def current_fees(transfers: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from pitchscope.plans.market import net_spend, prone_players, value_trajectories
+from pitchscope.plans.market import agent_shares, net_spend, prone_players, value_trajectories
 
 DAY = 86400
 
@@ -79,3 +79,32 @@ def test_prone_players_above_exact_quantile(spark):
     # Day totals 10..200: the 95th percentile interpolates to 190.5.
     assert [(r.player_id, r.injuries, r.days_missed) for r in got] == [(20, 2, 200.0)]
     assert got[0].days_threshold == pytest.approx(190.5)
+
+
+def test_agent_shares_split_by_league(spark):
+    profiles = spark.createDataFrame([
+        (1, " Big\u00a0Agency ", 10),   # made-up agency name with a no-break space
+        (2, "Big Agency", 10),
+        (3, "Small", 10),
+        (4, "Big Agency", 20),           # club listed in two leagues
+        (5, None, 10),                   # no agent
+        (6, "Small", None),              # no club
+        (7, "   ", 10),                  # blank agent
+        (8, "Small", 99),                # club without a listing
+    ], "player_id bigint, player_agent_name string, current_club_id bigint")
+    values = spark.createDataFrame([
+        (1, 100, 5.0), (1, 200, 7.0), (2, 100, 3.0), (3, 100, None), (4, 50, 10.0),
+    ], "player_id bigint, date_unix bigint, value double")
+    teams = spark.createDataFrame([
+        (10, "League A"), (20, "League A"), (20, "League B"), (20, "League B"), (30, None),
+    ], "club_id bigint, competition_name string")
+    got = {(r.league, r.player_agent_name): r for r in agent_shares(profiles, values, teams).collect()}
+    assert set(got) == {("League A", "Big Agency"), ("League A", "Small"), ("League B", "Big Agency")}
+    big = got[("League A", "Big Agency")]
+    # Players 1 (latest 7), 2 (3) and 4 (10) in League A; Small's player has no value.
+    assert (big.players, big.league_players, big.market_value, big.league_market_value) == (3, 4, 20.0, 20.0)
+    assert big.player_share == 0.75 and big.value_share == 1.0
+    small = got[("League A", "Small")]
+    assert (small.players, small.market_value, small.value_share) == (1, 0.0, 0.0)
+    b = got[("League B", "Big Agency")]
+    assert (b.players, b.player_share, b.value_share) == (1, 1.0, 1.0)
