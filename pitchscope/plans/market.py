@@ -1,6 +1,6 @@
 """Market views: value trajectories, club spending, agent shares and injury-prone players.
 
-All three are built from per-key aggregates (maxima of ordered structs and
+All of them are built from per-key aggregates (maxima of ordered structs and
 sums), so every shuffle carries partial aggregates and a very busy key such
 as "Without Club" or a heavily valued player never lands in one task as raw
 rows.
