@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from pitchscope.functions.seasons import LATEST_SEASON
 from pitchscope.functions.text import fee_in_euros, normalize_whitespace
+from pitchscope.operators.quantiles import exact_quantiles
 from pitchscope.operators.upsert import MOVE_KEY, MOVE_ORDER
 from pitchscope.plans.features import with_label_season, with_transfer_season
 from pitchscope.plans.flows import club_leagues
+from pitchscope.session import ensure_checkpoint_dir
 from pitchscope.sources.tables import read_table
 
 # Look-back horizons of the value trajectory, in years.
@@ -178,18 +180,20 @@ def injury_load(injuries: DataFrame, seasons: int = INJURY_SEASONS,
 def prone_players(injuries: DataFrame, quantile: float = INJURY_QUANTILE) -> DataFrame:
     """Players whose days missed exceed the given quantile of all injured players.
 
-    The threshold is the exact quantile with linear interpolation.  Day totals
-    take few distinct values, so the exact percentile buffer stays small.
+    The threshold is the exact quantile with linear interpolation, found by
+    distributed rank selection.
     """
-    load = injury_load(injuries)
-    row = load.agg(F.percentile("days_missed", F.lit(quantile))).first()
-    if row is None or row[0] is None:
+    # Checkpointed once, so the quantile passes and the filter read the same per-player rows.
+    load = injury_load(injuries).checkpoint(eager=True)
+    found = exact_quantiles(load, ["days_missed"], (quantile,))["days_missed"][0]
+    if found is None:
         return load.filter(F.lit(False)).withColumn("days_threshold", F.lit(None).cast("double"))
-    threshold = float(row[0])
+    threshold = float(found)
     return (load.filter(F.col("days_missed") > threshold)
             .withColumn("days_threshold", F.lit(threshold)))
 
 
 def injury_prone_players(spark: SparkSession, root: str) -> DataFrame:
     """Players whose injury days over the last three seasons exceed the 95th percentile."""
+    ensure_checkpoint_dir(spark)
     return prone_players(read_table(spark, root, "player_injuries"))

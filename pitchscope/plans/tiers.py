@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pitchscope.operators import cluster_scores
 from pitchscope.operators.kmeans import KMeansResult, assign, feature_columns, kmeans_fit
 from pitchscope.operators.pca import fit_pca, project
+from pitchscope.operators.quantiles import exact_quantiles
 from pitchscope.operators.relational import filter_active
 from pitchscope.operators.scaling import Standardizer, fit_standardizer
 from pitchscope.plans.features import career_feature_table, write_table
@@ -220,18 +221,29 @@ def pca_projection(spark: SparkSession, root: str) -> DataFrame:
                       F.lit(float(model.explained[1])).alias("explained_2"))
 
 
+def _by_feature_index(values) -> F.Column:
+    """The number of each feature, looked up by the row's 1-based feature index."""
+    entries = [x for i, v in enumerate(values) for x in (F.lit(i + 1), F.lit(v).cast("double"))]
+    return F.element_at(F.create_map(*entries), F.col("feature_index"))
+
+
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of the ten raw features."""
-    active = active_career_features(career_feature_table(spark, root))
+    ensure_checkpoint_dir(spark)
+    # Checkpointed once: the quantile passes and the summary all read the same ten columns.
+    active = (active_career_features(career_feature_table(spark, root))
+              .select(*CLUSTER_FEATURES).checkpoint(eager=True))
     pairs = F.array(*[F.struct(F.lit(i + 1).alias("feature_index"), F.lit(c).alias("feature"),
                                F.col(c).cast("double").alias("value"))
                       for i, c in enumerate(CLUSTER_FEATURES)])
     long = active.select(F.explode(pairs).alias("p")).select("p.*")
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    # Quartiles by distributed rank selection; the ten rows then look them up by index.
+    quartiles = exact_quantiles(active, list(CLUSTER_FEATURES), (0.25, 0.5, 0.75))
+    lookup = [_by_feature_index([quartiles[c][j] for c in CLUSTER_FEATURES]) for j in range(3)]
     return (long.groupBy("feature_index", "feature")
             .agg(F.count("value").alias("count"), F.avg("value").alias("mean"),
                  F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-                 q.alias("_q"), F.max("value").alias("max"))
+                 F.max("value").alias("max"))
             .select(F.col("feature_index").cast("int"), "feature", "count", "mean", "std", "min",
-                    F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-                    F.col("_q")[2].alias("p75"), "max"))
+                    lookup[0].alias("p25"), lookup[1].alias("p50"), lookup[2].alias("p75"),
+                    "max"))
