@@ -51,10 +51,14 @@ class VersionedTable:
 
     def _latest(self):
         try:
-            commits = self.spark.read.parquet(self._commits)
+            # Merged schemas: a commit log may hold records of an older layout without a folder.
+            commits = self.spark.read.option("mergeSchema", "true").parquet(self._commits)
         except AnalysisException:
             return None
-        return commits.orderBy(F.desc("version")).select("version", "folder").first()
+        if "folder" not in commits.columns:
+            return None
+        return (commits.filter(F.col("folder").isNotNull()).orderBy(F.desc("version"))
+                .select("version", "folder").first())
 
     def latest_version(self) -> int | None:
         row = self._latest()

@@ -16,6 +16,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import SparkSession
 
 OUTPUT_CONF = "pitchscope.output.dir"
+# Layout of persistent state folders (commit records with folders, stream checkpoint
+# beside its table).  States of another layout live under another name and are never read.
+STATE_LAYOUT = "layout2"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -79,10 +82,11 @@ def state_dir(spark: SparkSession, name: str, source: str) -> str:
     """Folder of a persistent state table fed from ``source``.
 
     States of different sources never mix, and re-running a job on the same
-    source finds the state it left behind.
+    source finds the state it left behind.  The layout name keeps a state of
+    an incompatible earlier layout out of reach without touching it.
     """
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return output_dir(spark, f"{name}/{tag}")
+    return output_dir(spark, f"{name}/{STATE_LAYOUT}-{tag}")
 
 
 def run_concurrently(fn, items, max_workers: int = 4) -> list:
