@@ -50,8 +50,8 @@ def value_trajectories(valuations: DataFrame, horizons=HORIZONS) -> DataFrame:
                       F.col("_last.v").alias("latest_value")))
     latest_day = F.date_from_unix_date(F.floor(F.col("latest_unix") / 86400).cast("int"))
     # Valuations fall on midnight UTC, so a day bound is its day number times 86400.
-    cuts = [(F.unix_date(F.add_months(latest_day, -12 * h)).cast("bigint") * 86400).alias(f"_cut{h}")
-            for h in horizons]
+    cuts = [(F.unix_date(F.add_months(latest_day, -12 * h)).cast("bigint") * 86400)
+            .alias(f"_cut{h}") for h in horizons]
     bounds = latest.select("*", *cuts)
     # The latest valuation is constant per player, so it rides along the second aggregate.
     earlier = (v.join(bounds, "player_id")
@@ -94,7 +94,8 @@ def agent_shares(profiles: DataFrame, valuations: DataFrame, teams: DataFrame) -
     are summed per (agent, club) before the league join, so a big agency or a
     busy club reaches the join as one row per pair.
     """
-    p = (profiles.filter(F.col("player_agent_name").isNotNull() & F.col("current_club_id").isNotNull())
+    p = (profiles.filter(F.col("player_agent_name").isNotNull()
+                         & F.col("current_club_id").isNotNull())
          .select("player_id", normalize_whitespace("player_agent_name").alias("player_agent_name"),
                  "current_club_id")
          .filter(F.col("player_agent_name") != ""))
@@ -113,7 +114,8 @@ def agent_shares(profiles: DataFrame, valuations: DataFrame, teams: DataFrame) -
                     (F.col("players") / F.col("league_players")).alias("player_share"),
                     "market_value", "league_market_value",
                     F.when(F.col("league_market_value") > 0,
-                           F.col("market_value") / F.col("league_market_value")).alias("value_share")))
+                           F.col("market_value") / F.col("league_market_value"))
+                    .alias("value_share")))
 
 
 def agent_market_share(spark: SparkSession, root: str) -> DataFrame:
