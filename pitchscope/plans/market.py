@@ -1,4 +1,4 @@
-"""Market views: value trajectories, club spending, agent shares and injury-prone players.
+"""Market views: value trajectories, squad values, club spending, agent shares, injuries.
 
 All of them are built from per-key aggregates (maxima of ordered structs and
 sums), so every shuffle carries partial aggregates and a very busy key such
@@ -125,6 +125,41 @@ def agent_market_share(spark: SparkSession, root: str) -> DataFrame:
                         read_table(spark, root, "team_details"))
 
 
+# ---------------------------------------------------------------- squad value
+
+def club_names(teams: DataFrame) -> DataFrame:
+    """(club_id, club_name): the smallest whitespace-normalized name among a club's listings."""
+    return (teams.filter(F.col("club_id").isNotNull())
+            .select("club_id", normalize_whitespace("club_name").alias("club_name"))
+            .filter(F.col("club_name") != "")
+            .groupBy("club_id").agg(F.min("club_name").alias("club_name")))
+
+
+def squad_values(profiles: DataFrame, valuations: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per current club: registered players, valued players, summed and mean latest value.
+
+    Players are counted per club id before the name join, so the pseudo-club
+    "Without Club" reaches it as one row.  A club id with no listing keeps a
+    null name; players without a valuation add 0 to the sum.
+    """
+    p = profiles.filter(F.col("current_club_id").isNotNull()).select("player_id", "current_club_id")
+    per_club = (p.join(latest_player_values(valuations), "player_id", "left")
+                .groupBy(F.col("current_club_id").alias("club_id"))
+                .agg(F.count(F.lit(1)).alias("players"), F.count("value").alias("valued_players"),
+                     F.coalesce(F.sum("value"), F.lit(0.0)).alias("squad_value"),
+                     F.avg("value").alias("mean_value")))
+    return (per_club.join(club_names(teams), "club_id", "left")
+            .select("club_id", "club_name", "players", "valued_players", "squad_value",
+                    "mean_value"))
+
+
+def club_squad_value(spark: SparkSession, root: str) -> DataFrame:
+    """Each club's current squad with its summed latest market value."""
+    return squad_values(read_table(spark, root, "player_profiles"),
+                        read_table(spark, root, "player_market_value"),
+                        read_table(spark, root, "team_details"))
+
+
 # ---------------------------------------------------------------- club net spend
 
 def current_fees(transfers: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from pitchscope.plans.market import agent_shares, net_spend, prone_players, value_trajectories
+from pitchscope.plans.market import (agent_shares, net_spend, prone_players, squad_values,
+                                     value_trajectories)
 
 DAY = 86400
 
@@ -108,3 +109,24 @@ def test_agent_shares_split_by_league(spark):
     assert (small.players, small.market_value, small.value_share) == (1, 0.0, 0.0)
     b = got[("League B", "Big Agency")]
     assert (b.players, b.player_share, b.value_share) == (1, 1.0, 1.0)
+
+
+def test_squad_values_count_every_registered_player(spark):
+    profiles = spark.createDataFrame([
+        (1, 10), (2, 10), (3, 10), (4, 20), (5, None), (6, 30),
+    ], "player_id bigint, current_club_id bigint")
+    values = spark.createDataFrame([
+        (1, 100, 5.0), (1, 200, 7.0), (2, 100, 3.0), (2, 100, 3.0), (3, 100, None), (5, 100, 9.0),
+    ], "player_id bigint, date_unix bigint, value double")
+    teams = spark.createDataFrame([
+        (10, " FC\u00a0North "), (10, "FC North"), (20, "   "),   # made-up club names
+    ], "club_id bigint, club_name string")
+    got = {r.club_id: r for r in squad_values(profiles, values, teams).collect()}
+    assert set(got) == {10, 20, 30}
+    a = got[10]
+    assert (a.club_name, a.players, a.valued_players, a.squad_value, a.mean_value) == \
+        ("FC North", 3, 2, 10.0, 5.0)
+    b = got[20]
+    assert (b.club_name, b.players, b.valued_players, b.squad_value, b.mean_value) == \
+        (None, 1, 0, 0.0, None)
+    assert got[30].club_name is None and got[30].players == 1
