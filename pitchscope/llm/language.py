@@ -12,6 +12,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Texts sampled per language, and bytes of them kept as its dictionary: the whole model.
 SAMPLE_TEXTS, DICTIONARY_BYTES = 200, 65_536
@@ -52,16 +53,15 @@ def learn_languages(docs: DataFrame) -> list[tuple[str, bytes]]:
     return [(lang, b"".join(texts[lang])) for lang in sorted(frequency, key=lambda x: (-frequency[x], x))]
 
 
-def classify(texts: DataFrame, languages: list[tuple[str, bytes]]) -> DataFrame:
+def classify(docs: DataFrame, languages: list[tuple[str, bytes]], carry: list[str],
+             names: tuple[str, str, str] = ("lang_pred", "score", "clear")) -> DataFrame:
     """Predict the language of each whole text, from the text alone.
 
-    ``texts`` has a column to carry along, then ``text``.  Adds lang_pred, score (the share
-    by which the best language compresses better than the next, 0 to 1) and clear (false if
-    that margin is narrow for a text of some length).  Null texts and texts without a letter
+    Returns the columns in ``carry`` and, under ``names``: the language, the share by which
+    it compresses better than the next (0 to 1), and whether that margin is clear (narrow
+    ones count only against texts of some length).  Null texts and texts without a letter
     are ``und`` with score 0 and not clear.  Ties go to the more frequent language.
     """
-    kept = texts.columns[0]
-
     def predict(batches):
         import zstandard
 
@@ -72,7 +72,7 @@ def classify(texts: DataFrame, languages: list[tuple[str, bytes]]) -> DataFrame:
             packers.append((lang, zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False).compress))
         for batch in batches:
             found = []
-            for text in batch.column(1):
+            for text in batch.column(len(carry)):
                 text = text.as_py()
                 if not packers or not text or not _LETTER.search(text):
                     found.append(("und", 0.0, False))
@@ -84,11 +84,12 @@ def classify(texts: DataFrame, languages: list[tuple[str, bytes]]) -> DataFrame:
                 score = 1 - sizes[best] / min(others) if others else 1.0
                 found.append((packers[best][0], score, score >= CLEAR_MARGIN or len(words) < CLEAR_BYTES))
             lang, score, clear = zip(*found, strict=True) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64()),
-                                              pa.array(clear, pa.bool_())], [kept, "lang_pred", "score", "clear"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(clear, pa.bool_())],
+                [*carry, *names])
 
-    schema = f"`{kept}` {texts.schema[0].dataType.simpleString()}, lang_pred string, score double, clear boolean"
-    return texts.mapInArrow(predict, schema)
+    schema = T.StructType([*docs.select(carry).schema, *map(T.StructField, names, (T.StringType(), T.DoubleType(), T.BooleanType()))])
+    return docs.select(*carry, F.col("text").alias("_text")).mapInArrow(predict, schema)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -100,5 +101,5 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predict the language of all documents, learnt from the two thirds that are not held out."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
     languages = learn_languages(docs.where(~held_out(F.col("doc_id"))))
-    return classify(docs.select("doc_id", "text"), languages).select(
+    return classify(docs, languages, ["doc_id"]).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "clear")

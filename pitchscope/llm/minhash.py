@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from pitchscope.llm.wordhash import mixed, shingle_hashes, text_slices, word_has
 from pitchscope.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 40, 6
-#: Rounds in which each bucket's sets meet one of them, before all that is still apart is compared.
-PIVOT_ROUNDS = 2
+#: Shingles that a block of sets to be compared in one task holds, about.
+BLOCK_SHINGLES = 1_000_000
 
 _random = np.random.default_rng(77)
 _TURNS = _random.integers(0, 1 << 31, BANDS * ROWS // 2, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -129,31 +130,50 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
             .select("key", F.coalesce("root", "label").alias("label")).checkpoint())
 
 
+def _links_apart(members: pd.DataFrame, apart: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """For each set of ``apart`` one link to every other label that it has in ``members`` (key, label, shingles)."""
+    found: list[tuple[int, int]] = []
+    if len(members) and len(apart):
+        keys, labels, sizes = members["key"].to_numpy(), members["label"].to_numpy(), members["shingles"].str.len().to_numpy()
+        flat = np.concatenate(members["shingles"].to_list())
+        order = np.argsort(flat)
+        flat, owner = flat[order], np.repeat(np.arange(len(keys)), sizes)[order]
+        for key, label, own in zip(apart["key"], apart["label"], apart["shingles"], strict=True):
+            low, high = np.searchsorted(flat, own), np.searchsorted(flat, own, "right")
+            count = high - low
+            both = np.bincount(owner[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())], minlength=len(keys))
+            linked = np.flatnonzero((100 * both >= percent * (len(own) + sizes - both)) & (labels != label))
+            found += [(key, keys[linked[k]]) for k in np.unique(labels[linked], return_index=True)[1]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
 def _linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Groups among the sets of shared buckets: ``members`` (bucket, key, size) to rows key, label.
 
-    First each bucket's sets meet one of them, the pivot, and each set only its first pivot;
-    that unites copies of one text without comparing them all.  Then whatever stands outside
-    its bucket's largest group is compared with all of the bucket that is not yet in its own
-    group, so no link between groups is missed.
+    Every bucket is filed under its set with the most company, its centre.  All sets first
+    meet their centres, which unites the copies of a text without comparing them all.
+    Sets that then stand outside the largest group around a centre are compared with all
+    sets around it, in blocks that return links only; so no link between groups is missed.
     """
-    labels = members.select("key", F.col("key").alias("label")).distinct().checkpoint()
-    for turn in range(PIVOT_ROUNDS):
-        named = members.join(labels, "key")
-        pivots = (named.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64("key", F.lit(turn)).alias("draw"), "key", "label")).alias("pivot"),
-            F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket", "pivot"))
-        pairs = (named.join(pivots, "bucket").where("label != pivot.label")
-                 .groupBy(F.col("key").alias("a")).agg(F.min("pivot")["key"].alias("b")))
-        labels = _merged(labels, _confirmed(pairs, sets, percent))
-    named = members.join(labels, "key").checkpoint()
-    largest = (named.groupBy("bucket", "label").count().groupBy("bucket")
-               .agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("labels")).where("labels > 1"))
-    apart = named.join(largest, "bucket").where("label != main").select("bucket", "main", *(F.col(c).alias("_" + c) for c in ("key", "label", "size")))
-    pairs = (named.join(apart, "bucket").where("label != _label AND (label = main OR key < _key)")
-             .where((100 * F.col("size") >= percent * F.col("_size")) & (100 * F.col("_size") >= percent * F.col("size")))
-             .select(F.least("key", "_key").alias("a"), F.greatest("key", "_key").alias("b")).distinct())
-    return _merged(labels, _confirmed(pairs, sets, percent))
+    company = (members.join(members.groupBy("bucket").agg(F.count("*").alias("rows")), "bucket")
+               .groupBy("key").agg(F.sum("rows").alias("company")))
+    centres = members.join(company, "key").groupBy("bucket").agg(F.max(F.struct("company", "key"))["key"].alias("centre"))
+    around = members.join(centres, "bucket").select("centre", "key", "size").distinct().checkpoint()
+    labels = _merged(around.select("key", F.col("key").alias("label")).distinct(),
+                     _confirmed(around.where("key != centre").select(F.col("centre").alias("a"), F.col("key").alias("b")), sets, percent))
+    named = around.join(labels, "key")
+    divided = (named.groupBy("centre", "label").agg(F.count("*").alias("rows"), F.sum("size").alias("shingles"))
+               .groupBy("centre").agg(F.max(F.struct("rows", "label"))["label"].alias("main"), F.count("*").alias("labels"),
+                                      F.sum("rows").alias("rows"), F.ceil(F.sum("shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
+               .where("labels > 1 AND rows > 2").drop("labels", "rows"))
+    named = named.join(divided, "centre").join(sets, "key").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    block = named.select("centre", "part", every.alias("other"), "key", "label", "shingles")
+    apart = named.where("label != main").select("centre", every.alias("part"), F.col("part").alias("other"), "key", "label", "shingles")
+    # toDF() gives the two sides of one table columns of their own.
+    block, apart = (side.toDF(*side.columns).groupBy("centre", "part", "other") for side in (block, apart))
+    return _merged(labels, block.cogroup(apart).applyInPandas(
+        lambda members, apart: _links_apart(members, apart, percent), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchscope.llm.wordhash import LETTERS, text_slices, word_hashes, word_starts
 
@@ -116,17 +117,15 @@ def learn_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> li
     return fit_chain([texts[i] for i in order], known[order])
 
 
-def score(docs: DataFrame, chain: list[LinearModel], categories: list[str]) -> DataFrame:
-    """The probability of each category for every whole text; ``docs`` has a column to carry along, then text.
+def score(docs: DataFrame, chain: list[LinearModel], names: list[str], carry: list[str]) -> DataFrame:
+    """The columns in ``carry`` and, under ``names``, the probability of each category for every whole text.
 
     Null and empty texts have no words and get the probabilities of such a text.
     """
-    kept = docs.columns[0]
-
     def predict(batches):
         for batch in batches:
             parts = []
-            for _, data, offsets in text_slices(batch.column(1)):
+            for _, data, offsets in text_slices(batch.column(len(carry))):
                 begin, at = word_starts(data, offsets, LETTERS)
                 words = word_hashes(data, begin, LETTERS)
                 owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
@@ -140,10 +139,10 @@ def score(docs: DataFrame, chain: list[LinearModel], categories: list[str]) -> D
                     found = np.hstack([found, probability(model, present, found)[:, None]])
                 parts.append(found)
             scores = np.concatenate(parts) if parts else np.zeros((0, len(chain)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in scores.T)], [kept, *categories])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array(c) for c in scores.T)], [*carry, *names])
 
-    schema = ", ".join([f"`{kept}` {docs.schema[0].dataType.simpleString()}", *(f"`{c}` double" for c in categories)])
-    return docs.mapInArrow(predict, schema)
+    schema = T.StructType([*docs.select(carry).schema, *(T.StructField(n, T.DoubleType()) for n in names)])
+    return docs.select(*carry, F.col("text").alias("_text")).mapInArrow(predict, schema)
 
 
 def labelled_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -159,6 +158,6 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents: the probability of each category, and whether the text counts as toxic."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     chain = learn_chain(docs, labelled_categories(spark, root), CATEGORIES)
-    return score(docs, chain, CATEGORIES).select(
+    return score(docs, chain, CATEGORIES, ["doc_id"]).select(
         "doc_id", (F.col("toxic") >= 0.5).alias("toxic"), F.col("toxic").alias("toxic_probability"),
         F.col("low_quality").alias("low_quality_probability"))
