@@ -20,7 +20,7 @@ from pitchscope.llm.wordhash import LETTERS, text_slices, word_hashes, word_star
 #: Labelled documents to learn from at most, folds for held-out probabilities, words a model may use.
 SAMPLE_DOCUMENTS, FOLDS, MODEL_WORDS = 10_000, 3, 256
 #: A word counts for a category if its frequency differs by so many standard errors.
-CERTAINTY = 4.0
+CERTAINTY = 5.0
 
 
 @dataclass
