@@ -1,10 +1,10 @@
 """Packing documents into as few fixed-length sequences as possible, by length patterns.
 
-Only the histogram of lengths matters for a good packing.  Lengths are rounded up to bins,
-all patterns of one to three documents that fill a sequence are listed, and non-negative
-least squares finds how often to repeat each pattern to use up the histogram.  Rounded
-down, those repeats place nearly all documents; best fit places the rest, in free space of
-the patterns first.  The plan says which ranks of each length go to which sequences, so
+Only the histogram of lengths matters for a good packing.  Lengths are rounded to bins, all
+patterns of one to three documents that fill a sequence are listed, and non-negative least
+squares finds how often to repeat each pattern to use up the histogram.  The repeats,
+rounded down, place all but the shortest document of each pattern.  Best fit by exact
+length then fills the patterns up and packs what is left over.  The plan says which ranks of each length go to which sequences, so
 documents find their place by their rank and are never gathered.
 """
 
@@ -22,7 +22,7 @@ from pitchscope.llm.numbering import number_within
 from pitchscope.llm.tokens import encoder, tokenizer_file
 from pitchscope.session import ensure_checkpoint_dir
 
-BINS = 256
+BINS = 64
 
 
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -78,7 +78,8 @@ def packing_plan(histogram: np.ndarray, most: int) -> tuple[list[tuple[int, int,
         used[length] += items
         left[length] -= items
 
-    in_bin = [range(unit * k, unit * (k - 1), -1) for k in range(bins + 1)]
+    half = unit // 2
+    in_bin = [range(unit * (k + 1) - half - 1, unit * k - half - 1 if k > 1 else 0, -1) for k in range(bins + 1)]
     count = lambda k: sum(left[n] for n in in_bin[k] if 0 < n <= most)
     wanted = np.array([count(k) for k in range(1, bins + 1)], float)
     patterns = length_patterns(bins)
@@ -91,7 +92,7 @@ def packing_plan(histogram: np.ndarray, most: int) -> tuple[list[tuple[int, int,
         pattern = patterns[column]
         times = min([int(repeats[column]), *(count(k) // pattern.count(k) for k in pattern)])
         filled: dict[int, int] = defaultdict(int)  # change of the filled length at each place among the repeats
-        for k in pattern:
+        for k in pattern[:-1] or pattern:
             at = 0
             for length in in_bin[k]:
                 if 0 < length <= most and (items := min(left[length], times - at)):
