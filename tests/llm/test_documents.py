@@ -3,6 +3,7 @@
 import hashlib
 import re
 import zlib
+from bisect import bisect_left, insort
 from itertools import combinations
 
 import numpy as np
@@ -127,6 +128,15 @@ def test_a_new_shard_only_takes_and_slots_have_no_gaps(spark):
         assert slots == list(range(len(slots))) and abs(len(slots) / 5000 - part) < 0.03
 
 
+def _best_fit(lengths, most):
+    """Number of sequences that packing one document after the other, longest first, takes."""
+    free = []
+    for length in sorted(lengths, reverse=True):
+        place = bisect_left(free, length)
+        insort(free, (free.pop(place) if place < len(free) else most) - length)
+    return len(free)
+
+
 def test_packing_is_gapless_and_tight(spark, odd, empty):
     draw = np.random.default_rng(4).integers(1, 2049, 4000).tolist()
     pieces = spark.createDataFrame([(k, n) for k, n in enumerate(draw)], "doc_id long, length long")
@@ -137,7 +147,7 @@ def test_packing_is_gapless_and_tight(spark, odd, empty):
         for r in rows:
             assert r["offset"] == ends.get(r["sequence_id"], 0)
             ends[r["sequence_id"]] = r["offset"] + r["length"]
-        assert max(ends.values()) <= 2048 and len(ends) <= 1.01 * sum(ends.values()) / 2048 + 1
+        assert max(ends.values()) <= 2048 and len(ends) <= 1.005 * _best_fit([r["length"] for r in rows], 2048)
     assert packing.pack(empty.selectExpr("doc_id", "doc_id as length"), 2048, ["doc_id"]).isEmpty()
 
 
