@@ -44,13 +44,14 @@ def coerce_numeric(c) -> Column:
 def fee_in_euros(c) -> Column:
     """A fee text stated in euros with its scale letter applied.
 
-    '€1.25m' gives 1250000, '€350k' 350000, 'loan fee:€300k' 300000 and
+    '€1.25m' gives 1250000, '€350k' 350000, '€1,200' 1200, 'loan fee:€300k' 300000 and
     'free transfer' 0.  Text that names no amount ('?', '-', 'loan transfer',
     'End of loan') and null give null.
     """
     text = _col(c)
-    number = F.regexp_extract(text, r"€\s*([0-9]+(?:\.[0-9]+)?)", 1)
-    scale = F.lower(F.regexp_extract(text, r"€\s*[0-9]+(?:\.[0-9]+)?\s*(bn|m|k)?", 1))
+    amount = r"€\s*([0-9]+(?:,[0-9]{3})*(?:\.[0-9]+)?)\s*((?i:bn|m|k)?)"
+    number = F.replace(F.regexp_extract(text, amount, 1), F.lit(","), F.lit(""))
+    scale = F.lower(F.regexp_extract(text, amount, 2))
     factor = (F.when(scale == "bn", 1e9).when(scale == "m", 1e6).when(scale == "k", 1e3)
               .otherwise(1.0))
     return (F.when(number != "", number.cast("double") * factor)

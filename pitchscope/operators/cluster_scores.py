@@ -53,7 +53,8 @@ def silhouette(spark: SparkSession, points: DataFrame, k: int, sample_size: int
     """Mean silhouette over a seeded uniform sample of min(sample_size, n) points.
 
     ``points`` has ``id, cluster_id, features``.  A point alone in its
-    cluster (within the sample) scores 0.
+    cluster (within the sample) scores 0, and so does one at distance 0 from
+    its own and another cluster.
     """
     u = seeded_uniform(seed, "silhouette-sample", F.col("id"))
     sample = (points.select("id", "cluster_id", "features", u.alias("_u"))
@@ -67,12 +68,13 @@ def silhouette(spark: SparkSession, points: DataFrame, k: int, sample_size: int
         F.sum("dist_sum").alias("d"), F.sum("members").alias("m"))
     own = (per.filter(F.col("own") == F.col("cluster"))
            .select("id", F.col("m").alias("own_m"),
-                   (F.col("d") / (F.col("m") - 1)).alias("a")))
+                   F.try_divide(F.col("d"), F.col("m") - 1).alias("a")))
     other = (per.filter((F.col("own") != F.col("cluster")) & (F.col("m") > 0))
              .groupBy("id").agg(F.min(F.col("d") / F.col("m")).alias("b")))
     score = (own.join(other, "id", "left")
              .select(F.when((F.col("own_m") <= 1) | F.col("b").isNull(), F.lit(0.0))
-                     .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b")).alias("s")))
+                     .otherwise(F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")),
+                                           F.lit(0.0))).alias("s")))
     result = score.agg(F.avg("s")).first()[0]
     sample.unpersist()
     return result

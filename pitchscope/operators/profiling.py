@@ -75,6 +75,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         mask = mask + F.when(x.isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(centred[i]).alias(f"s{i}") for i in range(d)]
+    aggs += [f(x).alias(f"{name}{i}") for i, x in enumerate(xs) for f, name in ((F.min, "lo"), (F.max, "hi"))]
     aggs += [F.sum(centred[i] * centred[j]).alias(f"p{i}_{j}") for i in range(d) for j in range(i, d)]
     groups = df.groupBy(mask.alias("mask")).agg(*aggs).collect()
 
@@ -83,10 +84,12 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         for j in range(d):
             lo, hi = min(i, j), max(i, j)
             n = sx = sy = sxx = syy = sxy = 0.0
+            used = []
             for g in groups:
                 m = g["mask"]
                 if not (m >> i) & 1 or not (m >> j) & 1:
                     continue
+                used.append(g)
                 n += g["n"]
                 sx += g[f"s{i}"]
                 sy += g[f"s{j}"]
@@ -94,7 +97,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 syy += g[f"p{j}_{j}"]
                 sxy += g[f"p{lo}_{hi}"]
             r = None
-            if n >= 2:
+            # Rounding can leave a constant column a tiny variance; its bounds are exact.
+            varies = all(min(g[f"lo{k}"] for g in used) < max(g[f"hi{k}"] for g in used) for k in (i, j)) if used else False
+            if n >= 2 and varies:
                 vx = sxx - sx * sx / n
                 vy = syy - sy * sy / n
                 if vx > 0 and vy > 0:

@@ -75,7 +75,7 @@ class VersionedTable:
     def write(self, writer) -> str:
         """Write a new version with ``writer(folder)`` and commit it; returns the folder."""
         v = (self.latest_version() or 0) + 1
-        folder = f"{self.path}/v={v:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/v{v:08d}-{uuid.uuid4().hex[:8]}"
         writer(folder)
         self.spark.createDataFrame([(v, folder)], "version int, folder string").write.mode(
             "append").parquet(self._commits)
@@ -87,7 +87,9 @@ class VersionedTable:
 
 
 def _revision_id(cols: Sequence[str]):
-    return F.md5(F.to_json(F.struct(*[F.col(c) for c in cols])))
+    """Digest of a row's values at full precision; null differs from any text."""
+    marked = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-")) for c in cols]
+    return F.md5(F.to_json(F.array(*marked)))
 
 
 def move_state(batch: DataFrame) -> DataFrame:
@@ -162,5 +164,7 @@ def replace_by_key(table: VersionedTable, batch: DataFrame, key: Sequence[str])
     prior = table.read()
     if prior is None:
         return table.commit(batch)
-    kept = prior.join(batch.select(*key), list(key), "left_anti")
+    new = batch.select(*[F.col(c).alias(f"_new_{c}") for c in key])
+    same = [prior[c].eqNullSafe(new[f"_new_{c}"]) for c in key]
+    kept = prior.join(new, same, "left_anti")
     return table.commit(kept.unionByName(batch))

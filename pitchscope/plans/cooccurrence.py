@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchscope.functions.text import normalize_whitespace
+from pitchscope.functions.text import normalize_whitespace, strip_unicode
 from pitchscope.operators.cooccurrence import (
     endpoint_counts, fill_grid, first_appearance_axis, list_pairs, mirrored,
     pair_counts_ranked, sorted_axis, split_lists, unordered_counts)
@@ -158,7 +158,7 @@ def dual_citizenship_top_matrix(spark: SparkSession, root: str, k: int = TOP_K)
 
 def birth_countries(profiles: DataFrame) -> DataFrame:
     return (profiles.filter(F.col("country_of_birth").isNotNull())
-            .select("player_id", F.trim("country_of_birth").alias("country"))
+            .select("player_id", strip_unicode(F.col("country_of_birth")).alias("country"))
             .filter(F.col("country") != ""))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 OUTPUT_CONF = "pitchscope.output.dir"
 # Layout of persistent state folders (commit records with folders, stream checkpoint
 # beside its table).  States of another layout live under another name and are never read.
-STATE_LAYOUT = "layout2"
+STATE_LAYOUT = "layout3"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,

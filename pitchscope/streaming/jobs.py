@@ -33,6 +33,14 @@ def source_stream(spark: SparkSession, folder: str, table: str, glob: str | None
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The stream of ``<root>/<table>.parquet``, which may be one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{table}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return source_stream(spark, f"{root}/{table}.parquet", table, files_per_batch=files_per_batch)
+    return source_stream(spark, root, table, f"{table}.parquet", files_per_batch)
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -68,8 +76,7 @@ def ingest_transfers(spark: SparkSession, stream: DataFrame, source: str,
 def transfer_stream_ingest(spark: SparkSession, root: str, files_per_batch: int | None = None,
                            name: str = "transfer_ingest") -> DataFrame:
     """Stream the transfer table into the current-moves table and return that table."""
-    stream = source_stream(spark, root, "transfer_history", "transfer_history.parquet",
-                           files_per_batch)
+    stream = table_stream(spark, root, "transfer_history", files_per_batch)
     table = ingest_transfers(spark, stream, root, name)
     return current_moves(table.read())
 
@@ -105,8 +112,7 @@ def month_counts(per_move: DataFrame) -> DataFrame:
 def transfer_month_counts_stream(spark: SparkSession, root: str, files_per_batch: int | None = None,
                                  name: str = "transfer_month_counts") -> DataFrame:
     """Running counts of rows and distinct moves per calendar month and transfer type."""
-    stream = source_stream(spark, root, "transfer_history", "transfer_history.parquet",
-                           files_per_batch)
+    stream = table_stream(spark, root, "transfer_history", files_per_batch)
     table = count_months(spark, stream, root, name)
     return month_counts(table.read())
 
@@ -128,8 +134,7 @@ def upsert_valuations(spark: SparkSession, stream: DataFrame, source: str,
 def market_value_stream_upsert(spark: SparkSession, root: str, files_per_batch: int | None = None,
                                name: str = "market_value_upsert") -> DataFrame:
     """Keep each player's latest market value from the valuation stream."""
-    stream = source_stream(spark, root, "player_market_value", "player_market_value.parquet",
-                           files_per_batch)
+    stream = table_stream(spark, root, "player_market_value", files_per_batch)
     return latest_values(upsert_valuations(spark, stream, root, name).read())
 
 
@@ -158,6 +163,5 @@ def keep_career_totals(spark: SparkSession, stream: DataFrame, source: str,
 def career_totals_stream(spark: SparkSession, root: str, files_per_batch: int | None = None,
                          name: str = "career_totals") -> DataFrame:
     """Career totals of the twelve metrics, kept up to date from the performance stream."""
-    stream = source_stream(spark, root, "player_performances", "player_performances.parquet",
-                           files_per_batch)
+    stream = table_stream(spark, root, "player_performances", files_per_batch)
     return keep_career_totals(spark, stream, root, name).read()
