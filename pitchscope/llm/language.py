@@ -47,8 +47,8 @@ def learn_languages(docs: DataFrame) -> list[tuple[str, bytes]]:
     room = dict.fromkeys(frequency, DICTIONARY_BYTES)
     for row in sample.orderBy("_draw", "text").toLocalIterator():
         if room[row["lang"]] > 0:
-            # No text may fill more than an eighth of the dictionary.
-            texts[row["lang"]].append(words_only(row["text"])[:min(room[row["lang"]], DICTIONARY_BYTES // 8)])
+            # Every text gives a small part only, so no long or mislabelled one shapes the dictionary.
+            texts[row["lang"]].append(words_only(row["text"])[:min(room[row["lang"]], DICTIONARY_BYTES // 64)])
             room[row["lang"]] -= len(texts[row["lang"]][-1])
     return [(lang, b"".join(texts[lang])) for lang in sorted(frequency, key=lambda x: (-frequency[x], x))]
 
