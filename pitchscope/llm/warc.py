@@ -103,13 +103,14 @@ def mark_revisits(pages: DataFrame, least: int) -> DataFrame:
     with the same id and payload together.
     """
     pages = (pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
-             .withColumn("digest", F.unhex(F.sha1("html"))))
-    ids = pages.where(F.octet_length("html") >= least).select("page_id", "digest")
+             .withColumn("digest", F.unhex(F.sha1("html")))
+             # Without nulls, so that the join below finds the pages dealt out as it needs them.
+             .withColumn("name", F.coalesce(F.col("page_id").cast("string"), F.lit("none"))))
+    ids = pages.where(F.octet_length("html") >= least).select("page_id", "name", "digest")
     groups = ids.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("rows")).where("rows > 1")
-    marks = (ids.join(groups, "digest").groupBy("page_id", "digest").agg(F.min("original").alias("original"))
-             .select(F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "original", F.lit(True).alias("shared")))
-    return (pages.repartition("page_id", "digest")
-            .join(marks, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("digest") == F.col("_digest")), "left")
+    marks = (ids.join(groups, "digest").groupBy("name", "digest").agg(F.min("original").alias("original"))
+             .withColumn("shared", F.lit(True)))
+    return (pages.repartition("name", "digest").join(marks, ["name", "digest"], "left")
             .sortWithinPartitions("page_id", "digest").select("page_id", "url", "html", "digest", "shared", "original"))
 
 
