@@ -1,66 +1,141 @@
-"""Exact k-nearest-neighbour search and majority voting.
-
-The search compares every query with every training row in block pairs
-(see :mod:`pitchscope.operators.blocks`): each task keeps the k nearest
-training rows of its block for each query, then a per-query group limit
-merges the block winners.  Ties in distance go to the smaller training id,
-in the kernel and in the merge, so the result is exact and independent of
-blocking and partitioning.
+"""Exact k-nearest-neighbour search around pivots, and majority voting.
+
+Some training rows, drawn by a seeded hash, are the pivots; every training row is filed in
+the cell of its nearest pivot.  A query first searches the cell of its own nearest pivot.
+The k-th distance found there bounds how far its neighbours can be, and by the triangle
+inequality the query then visits only cells that may hold a row within that bound.  Ties in
+distance go to the smaller training id, in the kernel and in the merge, so the result is
+exact and independent of pivots and partitioning.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchscope.operators.blocks import DEFAULT_BLOCK_ROWS, block_pairs, matrix, plan_blocks
+from pitchscope.operators.blocks import DEFAULT_BLOCK_ROWS, matrix
+from pitchscope.operators.sampling import seeded_top_n
+from pitchscope.session import ensure_checkpoint_dir
 
 NEIGHBOUR_SCHEMA = "id long, neighbour_id long, neighbour_label int, distance double"
-# Queries per distance chunk inside a task; bounds the chunk to
-# CHUNK x block_rows x dim doubles.
-CHUNK = 32
+# Values (queries x training rows x dimensions) that a task holds at once for distances.
+CHUNK_VALUES = 4_000_000
+# Pivots at most; they are copied to every task.  Up to here their number is the root of
+# the number of training rows.
+MOST_PIVOTS = 4096
 
 
 def _nearest_kernel(k: int):
     def kernel(q, t):
-        import numpy as np
-        import pandas as pd
-
+        if len(q) == 0 or len(t) == 0:
+            return pd.DataFrame({"id": [], "neighbour_id": [], "neighbour_label": [], "distance": []})
         t = t.sort_values("id", kind="stable")
-        tid = t["id"].to_numpy(dtype=np.int64)
-        tlab = t["label"].to_numpy()
-        tx = matrix(t, "features")
-        qid = q["id"].to_numpy(dtype=np.int64)
-        qx = matrix(q, "features")
-        kk = min(k, len(tid))
-        out_q, out_n, out_l, out_d = [], [], [], []
-        for s in range(0, len(qid), CHUNK):
-            block = qx[s:s + CHUNK]
-            diff = block[:, None, :] - tx[None, :, :]
+        tx, qx = matrix(t, "features"), matrix(q, "features")
+        at, squares = [], []
+        step = max(1, CHUNK_VALUES // tx.size)
+        for s in range(0, len(qx), step):
+            diff = qx[s:s + step, None, :] - tx[None, :, :]
             d2 = np.einsum("ijk,ijk->ij", diff, diff)
-            for r in range(d2.shape[0]):
-                row = d2[r]
-                if kk < len(row):
-                    part = np.argpartition(row, kk - 1)[:kk]
-                    cand = np.flatnonzero(row <= row[part].max())
-                else:
-                    cand = np.arange(len(row))
-                order = cand[np.lexsort((tid[cand], row[cand]))][:kk]
-                out_q.append(np.full(len(order), qid[s + r]))
-                out_n.append(tid[order])
-                out_l.append(tlab[order])
-                out_d.append(np.sqrt(row[order]))
-        if not out_q:
-            return pd.DataFrame({"id": [], "neighbour_id": [], "neighbour_label": [], "distance": []})
+            rows = np.arange(len(d2))
+            for _ in range(min(k, len(tx))):
+                nearest = d2.argmin(1)  # of equal ones the first, which has the smallest id
+                at.append(np.column_stack([s + rows, nearest]))
+                squares.append(d2[rows, nearest])
+                d2[rows, nearest] = np.inf
+        query, row = np.concatenate(at).T
         return pd.DataFrame({
-            "id": np.concatenate(out_q).astype(np.int64),
-            "neighbour_id": np.concatenate(out_n).astype(np.int64),
-            "neighbour_label": np.concatenate(out_l).astype(np.int32),
-            "distance": np.concatenate(out_d).astype(np.float64),
+            "id": q["id"].to_numpy(dtype=np.int64)[query],
+            "neighbour_id": t["id"].to_numpy(dtype=np.int64)[row],
+            "neighbour_label": t["label"].to_numpy(dtype=np.int32)[row],
+            "distance": np.sqrt(np.concatenate(squares)),
         })
     return kernel
 
 
+def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Distance of every row to every pivot, one dimension at a time to bound memory."""
+    total = np.zeros((len(rows), len(pivots)))
+    for d in range(pivots.shape[1]):
+        total += np.subtract.outer(rows[:, d], pivots[:, d]) ** 2
+    return np.sqrt(total)
+
+
+def _chunks(batches, rows: int = 1024):
+    for pdf in batches:
+        for s in range(0, len(pdf), rows):
+            yield pdf.iloc[s:s + rows]
+
+
+def draw_pivots(train: DataFrame, rows: int) -> np.ndarray:
+    """Distinct vectors of about the root of ``rows`` training rows, MOST_PIVOTS at most."""
+    n = min(MOST_PIVOTS, math.isqrt(rows - 1) + 1)
+    drawn = seeded_top_n(train.select("id", "features"), "id", n, 0, "pivots").collect()
+    return np.unique(np.array([r["features"] for r in drawn], dtype=np.float64), axis=0)
+
+
+def file_by_pivot(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """``rows`` (with features) and the cell of the nearest pivot and its distance (reach)."""
+    def assign(batches):
+        for pdf in _chunks(batches):
+            far = _distances(matrix(pdf, "features"), pivots)
+            yield pdf.assign(cell=far.argmin(1).astype(np.int32), reach=far.min(1))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    return rows.mapInPandas(assign, f"{schema}, cell int, reach double")
+
+
+def cells_in_reach(queries: DataFrame, pivots: np.ndarray, radius: np.ndarray, k: int) -> DataFrame:
+    """The further cells that each query (id, features, cell, bound) has to visit: id, features, cell.
+
+    ``radius`` is the distance of a cell's farthest row from its pivot, and ``bound`` the
+    distance of the k-th row found in the query's own cell, or null.  Pivots are training
+    rows, so the k-th nearest pivot bounds the search too.  A row of another cell lies
+    beyond the plane halfway between the two pivots and within the cell's radius.
+    """
+    between = _distances(pivots, pivots)
+
+    def visit(batches):
+        for pdf in _chunks(batches):
+            far, own = _distances(matrix(pdf, "features"), pivots), pdf["cell"].to_numpy()
+            bound = pdf["bound"].fillna(np.inf).to_numpy(dtype=np.float64)
+            if len(pivots) >= k:
+                bound = np.minimum(bound, np.partition(far, k - 1, axis=1)[:, k - 1])
+            near = far[np.arange(len(own)), own][:, None]
+            apart = np.where(between[own] > 0, between[own], np.inf)
+            # Rounding may misplace the plane by a tiny share of the squares.
+            plane = (far ** 2 - near ** 2 - 1e-12 * (far ** 2 + radius ** 2)) / (2 * apart)
+            least = np.maximum(plane, far - radius - 1e-12 * (far + radius))
+            row, cell = np.nonzero((least <= bound[:, None] * (1 + 1e-12)) & (np.arange(len(pivots)) != own[:, None]))
+            yield pdf.iloc[row][["id", "features"]].assign(cell=cell.astype(np.int32))
+
+    return queries.mapInPandas(visit, "id long, features array<double>, cell int")
+
+
+def _search(visits: DataFrame, filed: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """The k nearest rows of each visited cell; crowded cells are cut into blocks on both sides."""
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+
+    def block(name: str):
+        return F.pmod(F.xxhash64("id"), F.col(name)).cast("int")
+
+    def every(name: str):
+        return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+
+    # One row per pivot.
+    plan = F.broadcast(blocks(visits, "query_blocks").join(blocks(filed, "train_blocks"), "cell"))
+    left = (visits.join(plan, "cell").withColumn("q", block("query_blocks")).withColumn("t", every("train_blocks"))
+            .select("cell", "q", "t", "id", "features"))
+    right = (filed.join(plan, "cell").withColumn("t", block("train_blocks")).withColumn("q", every("query_blocks"))
+             .select("cell", "q", "t", "id", "label", "features"))
+    return (left.groupBy("cell", "q", "t").cogroup(right.groupBy("cell", "q", "t"))
+            .applyInPandas(_nearest_kernel(k), NEIGHBOUR_SCHEMA))
+
+
 def knn_join(spark: SparkSession, queries: DataFrame, train: DataFrame, k: int = 3,
              block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """The exact k nearest training rows of every query.
@@ -70,16 +145,23 @@ def knn_join(spark: SparkSession, queries: DataFrame, train: DataFrame, k: int =
     1..k by (distance, neighbour id).  Fewer training rows give fewer
     neighbours; an empty training set gives no rows.
     """
-    n_q = queries.count()
-    n_t = train.count()
-    if n_q == 0 or n_t == 0:
+    ensure_checkpoint_dir(spark)
+    rows = train.count()
+    if rows == 0:
         return spark.createDataFrame([], NEIGHBOUR_SCHEMA + ", rank int")
-    lb, rb = plan_blocks(spark, n_q, n_t, block_rows)
-    local = block_pairs(queries.select("id", "features"),
-                        train.select("id", "label", "features"),
-                        "id", "id", lb, rb, _nearest_kernel(k), NEIGHBOUR_SCHEMA)
+    pivots = draw_pivots(train, rows)
+    filed = file_by_pivot(train.select("id", "label", "features"), pivots).checkpoint()
+    radius = np.zeros(len(pivots))
+    for cell, reach in filed.groupBy("cell").agg(F.max("reach")).collect():  # one row per pivot
+        radius[cell] = reach
+    placed = file_by_pivot(queries.select("id", "features"), pivots).drop("reach").checkpoint()
+    home = _search(placed, filed, k, block_rows).checkpoint()
     w = Window.partitionBy("id").orderBy("distance", "neighbour_id")
-    return (local.withColumn("rank", F.row_number().over(w).cast("int"))
+    bounds = (home.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") == k)
+              .select("id", F.col("distance").alias("bound")))
+    visits = cells_in_reach(placed.join(bounds, "id", "left"), pivots, radius, k)
+    return (home.unionByName(_search(visits, filed, k, block_rows))
+            .withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k))
 
 

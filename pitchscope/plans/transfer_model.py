@@ -20,13 +20,18 @@ from pitchscope.operators.sampling import seeded_top_n_per_group, stratified_spl
 from pitchscope.operators.scaling import Standardizer, fit_array_standardizer
 from pitchscope.plans.features import FEATURE_COLUMNS, transfer_feature_table, write_table
 from pitchscope.session import ensure_checkpoint_dir
-from pitchscope.sources.sinks import current, publish
+from pitchscope.sources.sinks import current, files_digest, for_source, publish
+from pitchscope.sources.tables import read_tables, table_path
 
 K = 3
 SEED = 42
 DIM = len(FEATURE_COLUMNS)
 # Sample sizes of the reduced run: train, validation, test.
 SUBSET_SIZES = {"train": 1000, "validation": 200, "test": 100}
+# Tables that the split depends on, and the state of its rules: a change to the features or
+# the split needs a new number, so that splits stored before it are not read again.
+SPLIT_INPUTS = ("transfer_history", "player_performances", "player_injuries", "player_national_performances")
+SPLIT_RULES = 1
 
 
 def knn_input(features: DataFrame) -> DataFrame:
@@ -57,10 +62,16 @@ class SplitRun:
 
 
 def split_table(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
-    """The exact stratified split, persisted and read back so later steps reuse it."""
+    """The exact stratified split: the stored one if its input files are unchanged, else made and stored."""
+    read_tables(spark, root, SPLIT_INPUTS)  # names the table that is missing
+    digest = files_digest(spark, [table_path(root, name) for name in SPLIT_INPUTS])
+    table = f"transfer_split/rules{SPLIT_RULES}-{digest}"
+    stored = current(spark, table)
+    if stored is not None:
+        return stored
     feats = features if features is not None else transfer_feature_table(spark, root)
     split = split_rows(knn_input(feats), "id", "label", seed=SEED)
-    return write_table(spark, split.select("id", "label", "split", "features"), "transfer_split")
+    return write_table(spark, split.select("id", "label", "split", "features"), table)
 
 
 def prepare(spark: SparkSession, root: str, features: DataFrame | None = None) -> SplitRun:
@@ -130,20 +141,20 @@ def transfer_classification_report(spark: SparkSession, root: str) -> DataFrame:
 MODEL_TABLE = "transfer_knn_model"
 
 
-def store_model(spark: SparkSession, run: SplitRun, k: int = K) -> None:
-    """Publish the model table (scaled train rows, scaler vectors, k) as the current model."""
+def store_model(spark: SparkSession, root: str, run: SplitRun, k: int = K) -> None:
+    """Publish the model table (scaled train rows, scaler vectors, k) as the current model of ``root``."""
     means = F.array(*[F.lit(float(m)) for m in run.scaler.means])
     devs = F.array(*[F.lit(float(s or 0.0)) for s in run.scaler.deviations])
     publish(spark, run.train().select("id", "label", "features", means.alias("means"),
                                       devs.alias("deviations"), F.lit(k).cast("int").alias("k")),
-            MODEL_TABLE)
+            for_source(MODEL_TABLE, root))
 
 
-def load_model(spark: SparkSession) -> tuple[DataFrame, Standardizer, int]:
-    """Reload the current model: train rows, the scaler and k."""
-    model = current(spark, MODEL_TABLE)
+def load_model(spark: SparkSession, root: str) -> tuple[DataFrame, Standardizer, int]:
+    """Reload the current model of ``root``: train rows, the scaler and k."""
+    model = current(spark, for_source(MODEL_TABLE, root))
     if model is None:
-        raise ValueError(f"no stored model table '{MODEL_TABLE}'")
+        raise ValueError(f"no stored model table '{MODEL_TABLE}' for {root}")
     head = model.select("means", "deviations", "k").first()
     if head is None:
         return model, Standardizer(tuple(), tuple(), tuple()), K
@@ -164,8 +175,8 @@ def score_with_model(spark: SparkSession, model: DataFrame, st: Standardizer, k:
 def knn_model_store(spark: SparkSession, root: str) -> DataFrame:
     """Store the fitted model as a table and return it as read back from storage."""
     run = prepare(spark, root)
-    store_model(spark, run)
-    model, _, _ = load_model(spark)
+    store_model(spark, root, run)
+    model, _, _ = load_model(spark, root)
     return model
 
 
@@ -190,7 +201,7 @@ def transfer_knn_predict(spark: SparkSession, root: str) -> DataFrame:
     feats = write_table(spark, transfer_feature_table(spark, root), "transfer_features")
     run = prepare(spark, root, feats)
     pred = write_table(spark, classify(run, neighbours(spark, run)), "transfer_predictions")
-    store_model(spark, run)
+    store_model(spark, root, run)
     acc = metrics.accuracy_f1(pred)
     report = metrics.classification_report(pred)
     macro = report.filter(F.col("name") == "macro avg").select("split", F.col("f1").alias("macro_f1"))

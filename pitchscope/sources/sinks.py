@@ -8,7 +8,11 @@ write itself.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchscope.operators.upsert import VersionedTable
 from pitchscope.session import output_dir
@@ -31,3 +35,15 @@ def publish_with(spark: SparkSession, name: str, writer) -> str:
 def current(spark: SparkSession, name: str) -> DataFrame | None:
     """The current version of a published Parquet table, or None."""
     return output_table(spark, name).read()
+
+
+def for_source(name: str, root: str) -> str:
+    """Table name for results of one source folder, where a later job must not meet another's."""
+    return f"{name}/{hashlib.sha1(root.rstrip('/').encode('utf-8')).hexdigest()[:12]}"
+
+
+def files_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Digest of the path, size and time of every file under ``paths``; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{(digest or 0) % (1 << 64):016x}"

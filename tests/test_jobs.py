@@ -109,7 +109,7 @@ def test_split_exact_and_knn_brute_force(spark, root):
 def test_reloaded_model_scores_like_classify(spark, root):
     run = transfer_model.prepare(spark, root)
     direct = transfer_model.classify(run, transfer_model.neighbours(spark, run))
-    transfer_model.store_model(spark, run)
-    model, st, k = transfer_model.load_model(spark)
+    transfer_model.store_model(spark, root, run)
+    model, st, k = transfer_model.load_model(spark, root)
     again = transfer_model.score_with_model(spark, model, st, k, run.labelled)
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, again.collect()))

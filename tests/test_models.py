@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pitchscope.operators import cluster_scores
 from pitchscope.operators.kmeans import assign, kmeans_fit, kmeans_pp_seeds, update_centroids
-from pitchscope.operators.knn import knn_join, vote
+from pitchscope.operators.knn import cells_in_reach, draw_pivots, file_by_pivot, knn_join, vote
 from pitchscope.operators.metrics import accuracy_f1, classification_report, confusion_matrix
 from pitchscope.operators.sampling import split_sizes, stratified_split
 from pitchscope.operators.scaling import fit_standardizer, minmax_scale, standardize
@@ -120,6 +120,28 @@ def test_knn_matches_brute_force(spark):
         assert [m[2] for m in mine] == pytest.approx([d[j] for j in order])
 
 
+def test_knn_visits_few_cells_of_clustered_rows(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(12, 5)) * 50
+    train = centres[np.arange(600) % 12] + rng.normal(size=(600, 5))
+    train[:200] = train[0]  # a third of all rows are the same
+    queries = centres[np.arange(60) % 12] + rng.normal(size=(60, 5))
+    queries[0] = 1000.0
+    tdf = spark.createDataFrame([(i, i % 2, row.tolist()) for i, row in enumerate(train)],
+                                "id long, label int, features array<double>")
+    qdf = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(queries)], "id long, features array<double>")
+    got = {(r["id"], r["rank"]): r["neighbour_id"] for r in knn_join(spark, qdf, tdf, k=3, block_rows=50).collect()}
+    far = np.sqrt(((queries[:, None] - train) ** 2).sum(-1))
+    assert got == {(q, n + 1): t for q in range(60) for n, t in enumerate(np.lexsort((np.arange(600), far[q]))[:3])}
+
+    pivots = draw_pivots(tdf, 600)
+    filed = file_by_pivot(tdf, pivots).toPandas().groupby("cell")["reach"].agg(["size", "max"]).reindex(range(len(pivots)))
+    placed = file_by_pivot(qdf, pivots).withColumn("bound", F.lit(None).cast("double"))
+    visits = cells_in_reach(placed, pivots, filed["max"].to_numpy(), 3).toPandas()
+    compared = filed["size"][visits["cell"]].sum() + filed["size"][placed.toPandas()["cell"]].sum()
+    assert compared < 60 * 600 / 3
+
+
 def test_vote_ties(spark):
     nb = spark.createDataFrame([(1, 1, 1, 1.0), (1, 2, 0, 2.0)],
                                "id long, rank int, neighbour_label int, distance double")
