@@ -125,23 +125,29 @@ def uniform_row_sample(df: DataFrame, cols: Sequence[str], n: int, seed: int) ->
     """Uniform sample without replacement of min(n, rows) rows, repeats as separate rows.
 
     Identical rows are interchangeable in the output, so rows are first
-    counted per distinct content (partially aggregated, so a huge group of
-    copies is never one task's burden).  A content seen c times takes the
+    counted per 128-bit hash of their content (partially aggregated, so a huge
+    group of copies is never one task's burden).  A content seen c times takes the
     smallest min(c, n) of c seeded uniforms, generated directly as order
     statistics: the i-th smallest of c uniforms is
     ``1 - prod_{j<=i} (1 - v_j)^(1 / (c - j + 1))`` with fresh uniforms v_j.
     The n smallest values over all contents pick the sample, which depends
-    only on the seed and the data, never on partitioning.
+    only on the seed and the data, never on partitioning.  Only the chosen
+    rows are then read in full; no other row is shuffled.
     """
     from pitchscope.functions.hashing import seeded_uniform
     from pyspark.sql import Window
 
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    content = F.xxhash64(*[F.col(c) for c in cols])
-    expanded = groups.withColumn("_h", content).withColumn(
+    # The hash skips nulls, so where they stand is hashed too.
+    content = [*(F.col(c) for c in cols), *(F.col(c).isNull() for c in cols)]
+    keyed = df.select(*cols, F.xxhash64(*content).alias("_h"), F.xxhash64(F.lit("second"), *content).alias("_g"))
+    expanded = keyed.groupBy("_h", "_g").agg(F.count(F.lit(1)).alias("_c")).withColumn(
         "_j", F.explode(F.sequence(F.lit(1), F.least(F.col("_c"), F.lit(n)))))
-    v = seeded_uniform(seed, "row-sample", F.col("_h"), *[F.col(c) for c in cols], F.col("_j"))
+    v = seeded_uniform(seed, "row-sample", F.col("_h"), F.col("_g"), F.col("_j"))
     term = F.log1p(-v) / (F.col("_c") - F.col("_j") + 1)
-    w = Window.partitionBy("_h", *cols).orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("_h", "_g").orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)
     ordered = expanded.withColumn("_u", -F.expm1(F.sum(term).over(w)))
-    return ordered.orderBy("_u", "_h", "_j").limit(n).select(*cols)
+    chosen = (ordered.orderBy("_u", "_h", "_g", "_j").limit(n)
+              .groupBy("_h", "_g").agg(F.count(F.lit(1)).cast("int").alias("_times")))
+    # At most n short rows are broadcast.
+    return (keyed.join(F.broadcast(chosen), ["_h", "_g"]).dropDuplicates(["_h", "_g"])
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*cols))

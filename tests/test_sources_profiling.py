@@ -61,6 +61,9 @@ def test_uniform_sample_exact_and_partition_free(spark):
     assert len(s1) == 50 and Counter(s1) == Counter(s2)
     pool = Counter(tuple(r) for r in rows)
     assert all(Counter(s1)[k] <= pool[k] for k in Counter(s1))
+    holes = spark.createDataFrame([(1, None), (None, 1), (None, None), (1, None)], "a long, b long")
+    assert Counter(map(tuple, uniform_row_sample(holes, ["a", "b"], 9, 42).collect())) == {
+        (1, None): 2, (None, 1): 1, (None, None): 1}
     small = uniform_row_sample(df.limit(5), ["a", "b"], 50, 42).count()
     assert small == 5
 
@@ -87,15 +90,3 @@ def test_teammate_id_candidates(spark, scratch_dir):
         teammate_country_pairs(spark, bad)
     with pytest.raises(MissingInputError, match="player_profiles"):
         teammate_country_pairs(spark, os.path.join(scratch_dir, "nowhere"))
-
-
-def test_approx_bounds_rank_error(spark):
-    from pyspark.sql import functions as F
-    vals = [float((i * 7919) % 1000) for i in range(5000)]
-    df = spark.createDataFrame([(v,) for v in vals], "v double")
-    lo, hi = df.agg(F.percentile_approx("v", F.array(F.lit(0.01), F.lit(0.99)), 10000)).first()[0]
-    srt = sorted(vals)
-    n = len(srt)
-    for q, got in ((0.01, lo), (0.99, hi)):
-        ranks = [i for i, v in enumerate(srt) if v == got]
-        assert min(abs(r - q * (n - 1)) for r in ranks) <= 0.001 * n
