@@ -1,7 +1,6 @@
-"""Block-pair evaluation for all-pairs computations (exact KNN, silhouette).
+"""Block-pair evaluation for all-pairs computations (the silhouette).
 
-Exact nearest-neighbour search and the silhouette score compare every left
-row with every right row.  Both sides are cut into hash blocks; each left
+The silhouette score compares every left row with every right row.  Both sides are cut into hash blocks; each left
 block is replicated once per right block and vice versa, and every
 (left block, right block) pair becomes one cogrouped task that runs a
 vectorised NumPy kernel and emits only a small summary per left row.  Work
