@@ -1,12 +1,12 @@
 """Block-pair evaluation for all-pairs computations (the silhouette).
 
-The silhouette score compares every left row with every right row.  Both sides are cut into hash blocks; each left
-block is replicated once per right block and vice versa, and every
-(left block, right block) pair becomes one cogrouped task that runs a
-vectorised NumPy kernel and emits only a small summary per left row.  Work
-spreads over ``left_blocks * right_blocks`` tasks; no task holds more than
-one block of each side, and the all-pairs matrix is never materialised as
-rows.
+The silhouette score compares every left row with every right row. Both sides
+are cut into hash blocks; each left block is replicated once per right block
+and vice versa, and every (left block, right block) pair becomes one cogrouped
+task that runs a vectorised NumPy kernel and emits only a small summary per
+left row. Work spreads over ``left_blocks * right_blocks`` tasks; no task
+holds more than one block of each side, and the all-pairs matrix is never
+materialised as rows.
 """
 
 from __future__ import annotations
