@@ -1,8 +1,8 @@
 """Language identification by compression with one raw-content dictionary per language.
 
 A text compresses best with a dictionary of its own language.  Each language's dictionary
-is a sample of its labelled texts; the text is compressed whole with each of them and the
-smallest result names the language.
+is a sample of its labelled texts; the whole text is compressed with each of them, slice by
+slice, and the smallest sum names the language.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 #: Texts sampled per language, and bytes of them kept as its dictionary: the whole model.
 SAMPLE_TEXTS, DICTIONARY_BYTES = 200, 65_536
 LEVEL = 6
+#: Bytes compressed on their own.  A dictionary saves a bounded number of bytes before a text
+#: compresses against its own history, so only slices keep the margin from shrinking with length.
+SLICE_BYTES = 16_384
 #: A text of at least so many bytes should compress better by this share in one language than in any other.
 CLEAR_BYTES, CLEAR_MARGIN = 200, 0.004
 
@@ -78,7 +81,8 @@ def classify(docs: DataFrame, languages: list[tuple[str, bytes]], carry: list[st
                     found.append(("und", 0.0, False))
                     continue
                 words = words_only(text)
-                sizes = [len(pack(words)) for _, pack in packers]
+                slices = [words[at:at + SLICE_BYTES] for at in range(0, len(words), SLICE_BYTES)]
+                sizes = [sum(len(pack(part)) for part in slices) for _, pack in packers]
                 best = sizes.index(min(sizes))
                 others = sizes[:best] + sizes[best + 1:]
                 score = 1 - sizes[best] / min(others) if others else 1.0

@@ -183,6 +183,18 @@ def test_languages_held_out_and_odd_rows(spark, data_dir, odd, empty):
     assert language.classify(odd, language.learn_languages(empty), ["doc_id"]).where("lang_pred != 'und'").isEmpty()
 
 
+def test_the_language_of_a_very_long_text_is_clear(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    learnt = language.learn_languages(docs.where(~language.held_out(docs.doc_id)))
+    words = " ".join(r["text"] for r in docs.where(language.held_out(docs.doc_id) & (docs.lang == "en")).orderBy("doc_id").collect()).split()
+    draw = np.random.default_rng(8).integers(0, len(words) - 20, 60_000)
+    long = " ".join(" ".join(words[k:k + 20]) for k in draw)
+    texts = spark.createDataFrame([(1, long[:100_000]), (2, long)], "doc_id long, text string")
+    short, whole = language.classify(texts, learnt, ["doc_id"]).orderBy("doc_id").collect()
+    assert len(long) > 5_000_000 and whole["lang_pred"] == "en" and whole["clear"]
+    assert abs(whole["score"] - short["score"]) < 0.1 * short["score"]
+
+
 def test_toxicity_on_unseen_documents_and_odd_rows(spark, data_dir, odd, empty):
     root = f"{data_dir}/sf0.1"
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), toxicity.labelled_categories(spark, root)
