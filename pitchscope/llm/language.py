@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 #: Texts sampled per language, and bytes of them kept as its dictionary: the whole model.
 SAMPLE_TEXTS, DICTIONARY_BYTES = 200, 65_536
+#: Bytes that one text gives to its dictionary at most: with 64 texts or more in each full
+#: dictionary, no long or mislabelled one shapes it.
+PIECE_BYTES = DICTIONARY_BYTES // 64
 LEVEL = 6
 #: Bytes compressed on their own.  A dictionary saves a bounded number of bytes before a text
 #: compresses against its own history, so only slices keep the margin from shrinking with length.
@@ -24,6 +27,7 @@ SLICE_BYTES = 16_384
 CLEAR_BYTES, CLEAR_MARGIN = 200, 0.004
 
 _LETTER = re.compile(r"[^\W\d_]")
+_NO_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -36,7 +40,9 @@ def learn_languages(docs: DataFrame) -> list[tuple[str, bytes]]:
     """A dictionary per value of ``lang``, the most frequent first, from a bounded sample of ``docs``.
 
     The sample is the SAMPLE_TEXTS documents of each language with the smallest hash of
-    their id, so reruns agree.  Rows without a language, or without a letter, teach nothing.
+    their id, so reruns agree.  Each gives a piece from a hashed place, so that an opening
+    which many texts share doesn't fill the dictionary.  Rows without a language, or without
+    a letter, teach nothing.
     """
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("_draw", F.xxhash64("doc_id", F.lit(9)))
     frequency = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
@@ -45,13 +51,14 @@ def learn_languages(docs: DataFrame) -> list[tuple[str, bytes]]:
     last = drawn.groupBy("lang").agg(F.max("_draw").alias("_last")).withColumnRenamed("lang", "_lang")
     # One row per language, so the texts are filtered where they are read.
     sample = (docs.join(F.broadcast(last), (F.col("lang") == F.col("_lang")) & (F.col("_draw") <= F.col("_last")))
-              .select("lang", "_draw", F.substring("text", 1, DICTIONARY_BYTES).alias("text")))
+              .select("lang", "_draw", F.regexp_replace("text", _NO_LETTERS, " ").alias("text")))
+    places = F.greatest(F.length("text") - PIECE_BYTES, F.lit(0)) + 1
+    sample = sample.withColumn("text", F.col("text").substr((F.pmod(F.xxhash64("_draw", "text"), places) + 1).cast("int"), F.lit(PIECE_BYTES)))
     texts: dict[str, list[bytes]] = {lang: [] for lang in frequency}
     room = dict.fromkeys(frequency, DICTIONARY_BYTES)
     for row in sample.orderBy("_draw", "text").toLocalIterator():
         if room[row["lang"]] > 0:
-            # Every text gives a small part only, so no long or mislabelled one shapes the dictionary.
-            texts[row["lang"]].append(words_only(row["text"])[:min(room[row["lang"]], DICTIONARY_BYTES // 64)])
+            texts[row["lang"]].append(words_only(row["text"])[:min(room[row["lang"]], PIECE_BYTES)])
             room[row["lang"]] -= len(texts[row["lang"]][-1])
     return [(lang, b"".join(texts[lang])) for lang in sorted(frequency, key=lambda x: (-frequency[x], x))]
 

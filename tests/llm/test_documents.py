@@ -195,6 +195,14 @@ def test_the_language_of_a_very_long_text_is_clear(spark, data_dir):
     assert abs(whole["score"] - short["score"]) < 0.1 * short["score"]
 
 
+def test_a_shared_opening_does_not_fill_the_dictionaries(spark):
+    opening = "permission is granted to everyone " * 40
+    rows = [(k, opening + f"{word}{k} " * 3000, lang) for k in range(100) for lang, word in (("de", "wort"), ("fr", "mot"))]
+    learnt = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    for lang, content in learnt:
+        assert content.count(b"permission") < 0.2 * len(content) / len("permission is granted to everyone "), lang
+
+
 def test_toxicity_on_unseen_documents_and_odd_rows(spark, data_dir, odd, empty):
     root = f"{data_dir}/sf0.1"
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), toxicity.labelled_categories(spark, root)
