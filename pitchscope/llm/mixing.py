@@ -3,7 +3,8 @@
 Each source gets a target number of words.  Its documents are taken whole as often as the
 target holds the source, and the rest of the target is drawn without repeats: every
 document has an inclusion probability p and a uniform random number u, and documents are
-taken in rising order of (u / (1 - u)) / (p / (1 - p)) until the words are reached.
+taken in rising order of (u / (1 - u)) / (p / (1 - p)) until the words are reached.  One
+that no longer fits is passed over, and the draw goes on behind it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pitchscope.session import ensure_checkpoint_dir
 
 #: Ranks are first cut into so many equal steps of the random number, and counted per step.
 STEPS = 4096
+#: Documents that are put in order at once where a source fills up, if a step has no more.
+LINE_ROWS = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -49,6 +52,44 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
             .select("source", "source_size", "target"))
 
 
+def _fill(docs: DataFrame, sources: DataFrame, key: str) -> DataFrame:
+    """Draw documents in the order of their random number, each that still fits its source's room.
+
+    Every pass goes on behind the last one with the documents that fit the room left.  It
+    takes the steps that fit as a whole, then walks document by document through the steps
+    that follow.  A row per source and pass: documents of up to _room words with a random
+    number between _after and _first are drawn, and those listed in _rows.
+    """
+    up_to = Window.partitionBy("source").orderBy("_step")
+    state = sources.where("_rest > 0").select("_source", F.col("_rest").alias("_room"), F.lit(-1.0).alias("_after"))
+    passes = None
+    while passes is None or not state.isEmpty():
+        fitting = docs.join(state, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_u") > F.col("_after"))
+                            & (F.col("size") > 0) & (F.col("size") <= F.col("_room")))
+        edges = (fitting.groupBy("source", F.floor(F.col("_u") * STEPS).alias("_step"))
+                 .agg(F.sum("size").alias("_words"), F.count("*").alias("_count"), F.min("_u").alias("_from"), F.max("_u").alias("_to"),
+                      F.first("_room").alias("_room"))
+                 .withColumn("_reached", F.sum("_words").over(up_to)).where("_reached > _room")
+                 .withColumn("_line", F.sum("_count").over(up_to)).where((F.col("_line") == F.col("_count")) | (F.col("_line") <= LINE_ROWS))
+                 .groupBy(F.col("source").alias("_of"))
+                 .agg(F.min("_from").alias("_first"), F.max("_to").alias("_last"),
+                      F.max(F.col("_room") - F.col("_reached") + F.col("_words")).alias("_left")))
+        walked = F.aggregate(
+            "_line", F.struct(F.col("_left").alias("room"), F.array().cast("array<long>").alias("rows")),
+            lambda found, doc: F.when(doc["size"] <= found["room"], F.struct(
+                (found["room"] - doc["size"]).alias("room"), F.array_append(found["rows"], doc["_row"]).alias("rows"))).otherwise(found))
+        lines = (fitting.join(edges, F.col("source").eqNullSafe(F.col("_of")) & F.col("_u").between(F.col("_first"), F.col("_last")))
+                 .groupBy("_of", "_first", "_last", "_left").agg(F.sort_array(F.collect_list(F.struct("_u", "size", key, "_row"))).alias("_line"))
+                 .select("_of", "_first", "_last", walked.alias("_end")))
+        # A source without such a line takes all that fits.
+        found = (state.join(lines, F.col("_source").eqNullSafe(F.col("_of")), "left")
+                 .select("_source", "_room", "_after", F.coalesce("_first", F.lit(2.0)).alias("_first"), "_last",
+                         F.col("_end.room").alias("_left"), F.col("_end.rows").alias("_rows")).checkpoint())
+        passes = found if passes is None else passes.union(found)
+        state = found.where("_left >= 1").select("_source", F.col("_left").alias("_room"), F.col("_last").alias("_after"))
+    return passes
+
+
 def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most: int = 2, seed: int = 0,
         key: str = "doc_id") -> DataFrame:
     """How often each document enters the mix: the rows of ``docs`` with source_size, target and copies.
@@ -58,8 +99,8 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most: int
     document.  A source's remaining gap after the ordered draw is closed by the one document
     left whose size is nearest to it, if that brings the words closer.  Documents without
     words follow their random number alone.  No source is ever gathered in one task: ranks
-    are counted in steps of the random number, and only the step in which a source reaches
-    its target is put in order.
+    are counted in steps of the random number, and only the steps in which a source fills
+    up are put in order.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = (docs.withColumn("_u", (F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) + 0.5) / float(1 << 53))
@@ -70,24 +111,15 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most: int
                .withColumn("_p", F.col("_times") - F.col("_whole"))
                .withColumn("_rest", F.col("_p") * F.col("source_size"))
                .select(F.col("source").alias("_source"), "source_size", "target", "_whole", "_p", "_rest").checkpoint())
-    placed = (docs.join(sources, F.col("source").eqNullSafe(F.col("_source")))
-              # The odds of p are one number per source here, but the order is that of unequal probabilities.
-              .withColumn("_order", F.when(F.col("_p") > 0, F.col("_u") / (1 - F.col("_u")) / (F.col("_p") / (1 - F.col("_p")))))
-              .withColumn("_step", F.floor(F.col("_u") * STEPS).cast("int")))
-    up_to = Window.partitionBy("source").orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
-    steps = (placed.groupBy("source", "_step").agg(F.sum("size").alias("_words"), F.first("_rest").alias("_rest"))
-             .withColumn("_before", F.coalesce(F.sum("_words").over(up_to), F.lit(0)))
-             .select(F.col("source").alias("_of"), F.col("_step").alias("_at"), "_before",
-                     (F.col("_before") + F.col("_words") <= F.col("_rest")).alias("_all"),
-                     (F.col("_before") > F.col("_rest")).alias("_none")))
-    placed = placed.join(steps, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_step") == F.col("_at")))
-    ordered = Window.partitionBy("source", "_step").orderBy("_order", "size", key, "_row")
-    open_step = ~F.col("_all") & ~F.col("_none") & (F.col("_p") > 0)
-    edge = (placed.where(open_step)
-            .withColumn("_taken", F.col("_before") + F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) <= F.col("_rest"))
-            .select("_row", "_taken"))
-    drawn = (placed.join(edge.withColumnRenamed("_row", "_edge"), F.col("_row") == F.col("_edge"), "left")
-             .withColumn("_drawn", F.coalesce("_taken", F.col("_all") & (F.col("_p") > 0)))
+    passes = _fill(docs, sources, key)
+    stretches = passes.groupBy(F.col("_source").alias("_of")).agg(F.collect_list(F.struct("_room", "_after", "_first")).alias("_stretches"))
+    within = F.exists("_stretches", lambda s: (F.col("_u") > s["_after"]) & (F.col("_u") < s["_first"]) & (F.col("size") <= s["_room"]))
+    # One row per source, so no source's documents are brought together.
+    drawn = (docs.join(F.broadcast(sources.join(stretches, F.col("_source").eqNullSafe(F.col("_of")), "left")),
+                       F.col("source").eqNullSafe(F.col("_source")))
+             .join(passes.select(F.explode("_rows").alias("_single")), F.col("_row") == F.col("_single"), "left")
+             .withColumn("_drawn", F.when(F.col("size") > 0, F.col("_single").isNotNull() | F.coalesce(within, F.lit(False)))
+                         .otherwise(F.col("_u") < F.col("_p")))
              .select(*docs.columns, "source_size", "target", "_whole", "_rest", "_drawn").checkpoint())
     gaps = drawn.groupBy("source").agg((F.first("_rest") - F.sum(F.when(F.col("_drawn"), F.col("size")).otherwise(0))).alias("_gap"))
     last = (drawn.where(~F.col("_drawn") & (F.col("size") > 0) & (F.col("_rest") > 0))

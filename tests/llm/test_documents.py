@@ -112,6 +112,23 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix(docs.repartition(2), [3, 1], share=1.2).exceptAll(got).isEmpty()
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_mix_passes_over_a_document_that_does_not_fit(spark, seed):
+    sizes = [400_000, *(1 + k * 7919 % 799 for k in range(3000))]
+    docs = spark.createDataFrame([(k, "a", size) for k, size in enumerate(sizes)], "doc_id long, source string, size long")
+    got = {r["doc_id"]: r["copies"] for r in mixing.mix(docs, [1], share=0.25, seed=seed).collect()}
+    room = target = 0.25 * sum(sizes)
+    order = docs.selectExpr("doc_id", f"shiftrightunsigned(xxhash64(doc_id, {seed}), 11) as u").orderBy("u").collect()
+    want = set()
+    for doc_id, _ in order:
+        if sizes[doc_id] <= room:
+            room -= sizes[doc_id]
+            want.add(doc_id)
+    drawn = {k for k, copies in got.items() if copies}
+    assert want <= drawn and len(drawn - want) <= 1
+    assert abs(sum(sizes[k] for k in drawn) - target) <= 5
+
+
 def test_mix_of_odd_and_empty_tables(odd, empty):
     slim = lambda docs: docs.select("doc_id", "source", mixing.word_count(docs.text).alias("size"))
     assert mixing.mix(slim(odd), [3, 1, 2], share=1.5).count() == len(ODD)
