@@ -30,9 +30,11 @@ def drop_unclear_language(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group that is similar by 80% or more in runs of five words."""
-    kept = (minhash.near_duplicates(docs, words=5, percent=80).where("kept")
-            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    """One document of each group that is similar by 80% or more in runs of five words: the one with the smallest id."""
+    alone = F.when(F.col("group_key").isNull(), F.struct("doc_id", "text_hash"))
+    kept = (minhash.near_duplicates(docs, words=5, percent=80).groupBy("group_key", alone.alias("_alone"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("_first"))
+            .select(F.col("_first.doc_id").alias("_id"), F.col("_first.text_hash").alias("_hash")))
     copies = Window.partitionBy("doc_id", "_text_hash").orderBy("_text_hash")
     return (docs.withColumn("_text_hash", F.xxhash64("text"))
             .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")

@@ -181,8 +181,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Words are runs of anything but white space, blind to the case of A-Z; a text with fewer
     words is one shingle.  Rows: doc_id, text_hash, n_shingles, component_id (the smallest id
-    of the group) and kept (whether that is the document's own).  Texts without words are
-    alone.  Rows with equal id and text are equal here too; null ids count as larger than all.
+    of the group), kept (whether that is the document's own) and group_key, which names the
+    group whether or not ids are set and unique.  Texts without words are alone, without a key.  Rows with equal id and text are equal here too; null ids count as larger than all.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
@@ -199,12 +199,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     labels = _linked_sets(members, sets, percent)
     found = labels.join(firsts, F.col("key") == F.col("set_key"))
     groups = found.groupBy("label").agg(F.min("first").alias("group"))
-    found = found.join(groups, "label").select("key", "group")
+    found = found.join(groups, "label").select("key", "group", "label")
     ids = firsts.join(found, F.col("set_key") == F.col("key"), "left").select(
-        F.col("set_key").alias("_set"), F.coalesce("group", "first").alias("_component"))
+        F.col("set_key").alias("_set"), F.coalesce("group", "first").alias("_component"), F.coalesce("label", "set_key").alias("group_key"))
     return (signed.drop("buckets").join(ids, F.col("set_key") == F.col("_set"), "left")
             .withColumn("component_id", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("_component")))
-            .select("doc_id", "text_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+            .select("doc_id", "text_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+                    "group_key"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

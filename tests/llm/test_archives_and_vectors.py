@@ -54,6 +54,16 @@ def test_neighbours_against_brute_force(spark):
     assert nearest.nearest_vectors(vectors.limit(0), vectors).isEmpty()
 
 
+def test_one_document_of_a_group_stays_whatever_its_ids(spark):
+    text = lambda word, end: " ".join(f"{word}{k}" for k in range(60)) + " " + end
+    rows = [(None, text("a", "x")), (None, text("a", "y")), (None, text("a", "y")), (3, text("b", "x")), (3, text("b", "y")), (4, text("b", "z")),
+            (None, text("c", "x")), (5, text("c", "y")), (6, ""), (7, None), (None, text("d", "x"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    got = sorted(((r["doc_id"] or 0, (r["text"] or "-")[0]) for r in left if r["text"] != ""))
+    assert got == [(0, "a"), (0, "d"), (3, "b"), (5, "c"), (7, "-")] and len(left) == 6
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet")
