@@ -1,10 +1,11 @@
-"""Mixing sources to target weights by Pareto order sampling, in SQL functions only.
+"""Mixing sources to target weights by order sampling, in SQL functions only.
 
 Each source gets a target number of words.  Its documents are taken whole as often as the
 target holds the source, and the rest of the target is drawn without repeats: every
-document has an inclusion probability p and a uniform random number u, and documents are
-taken in rising order of (u / (1 - u)) / (p / (1 - p)) until the words are reached.  One
-that no longer fits is passed over, and the draw goes on behind it.
+document has a uniform random number, and documents are taken in its rising order until
+the words are reached.  One that no longer fits is passed over, and the draw goes on
+behind it.  Documents of a source thus enter with equal probability, save that very long
+ones fit less often.
 """
 
 from __future__ import annotations
