@@ -20,7 +20,7 @@ from pitchscope.session import ensure_checkpoint_dir
 #: Phrases don't reach across these signs.
 PIECE_ENDS, BLANKS = r"[.,;:!?\x0A-\x0D]", r"[\x20\x09]+"
 #: Texts are taken together up to so many bytes, so that frequent windows leave a task few times.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 8 << 20
 #: Room for products of three counts.
 _WHOLE = "decimal(38,0)"
 
