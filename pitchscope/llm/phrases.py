@@ -31,7 +31,8 @@ def _slices(batch: pa.RecordBatch):
     start, before = 0, 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
-        yield batch.slice(start, end - start)
+        # Copied, as lower-casing a mere view of later rows takes the wrong bytes.
+        yield batch.take(pa.array(np.arange(start, end)))
         start, before = end, int(ends[end - 1])
 
 
@@ -86,9 +87,10 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, group: str = "lang"
     last = F.when(F.col("_n") >= least, F.col(names[-1])).otherwise("")
     summed = (full.withColumn(names[-1], last).rollup("_group", *names)
               .agg(F.sum("_n").alias("f"), F.grouping("_group").alias("_all")).where("_all = 0"))
-    # Absent words are empty texts, summed-up ones null: only whole beginnings of windows are phrases.
+    # Absent words are empty texts, summed-up ones null.  Only whole beginnings of windows are phrases;
+    # as this depends on the grouped columns alone, Spark drops the others before it shuffles the sums.
     whole = reduce(Column.__and__, [F.coalesce(F.col(n) != "", F.lit(True)) for n in names])
-    return (summed.where(F.col("w1").isNull() | (F.col("f") >= least) & whole)
+    return (summed.where(whole).where(F.col("w1").isNull() | (F.col("f") >= least))
             .select("_group", F.array_compact(F.array(*names)).alias("words"), "f"))
 
 

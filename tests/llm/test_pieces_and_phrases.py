@@ -74,8 +74,9 @@ def _plain_collocations(rows, longest, least, percent):
         yield lang, " ".join(words), a, counts[lang, words[:k]], counts[lang, words[k:]], words_of[lang], score
 
 
-@pytest.mark.parametrize(("longest", "least", "percent"), [(3, 2, 50), (2, 1, 50), (4, 2, 80)])
-def test_collocations_equal_plain_counting(docs, longest, least, percent):
+@pytest.mark.parametrize(("longest", "least", "percent", "slice_bytes"), [(3, 2, 50, 60), (2, 1, 50, 1), (4, 2, 80, 1 << 23)])
+def test_collocations_equal_plain_counting(docs, monkeypatch, longest, least, percent, slice_bytes):
+    monkeypatch.setattr(phrases, "SLICE_BYTES", slice_bytes)
     got = phrases.collocations(docs, longest, least, percent).collect()
     assert sorted(map(tuple, got)) == sorted(_plain_collocations(ROWS, longest, least, percent))
 
