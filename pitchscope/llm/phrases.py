@@ -53,6 +53,7 @@ def _lead_windows(groups: pa.Array, texts: pa.Array, longest: int) -> pa.Table:
         columns.append(pa.array(led))
     names = ["_group", *[f"w{k + 1}" for k in range(longest)]]
     found = pa.table(columns, names).group_by(names, use_threads=False).aggregate([([], "count_all")])
+    found = found.sort_by([(n, "ascending") for n in names])  # neighbours that share words take little room in a shuffle
     # An absent word has the place behind all others, which holds the empty text.
     known = pa.concat_arrays([flat.dictionary.cast(pa.string()), pa.array([""])])
     values = pc.take(groups, own).dictionary_encode().dictionary
@@ -82,7 +83,9 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, group: str = "lang"
     of the group.
     """
     names = [f"w{k + 1}" for k in range(longest)]
-    full = windows(docs, longest, group, text).groupBy("_group", *names).agg(F.sum("_n").alias("_n"))
+    # Windows with the same beginning meet in one task, so their beginning is summed before the next shuffle.
+    full = (windows(docs, longest, group, text).repartition("_group", *names[:-1])
+            .groupBy("_group", *names).agg(F.sum("_n").alias("_n")))
     # A rare window counts for its beginnings alone, so its last word may count as absent.
     last = F.when(F.col("_n") >= least, F.col(names[-1])).otherwise("")
     summed = (full.withColumn(names[-1], last).rollup("_group", *names)
