@@ -153,14 +153,9 @@ def career_feature_table(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "player_national_performances"))
 
 
-def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Publish a table as the new current version of its output and read it back."""
-    return publish(spark, df, name)
-
-
 def career_features(spark: SparkSession, root: str) -> DataFrame:
     """The career feature table, written to its output folder and read back."""
-    return write_table(spark, career_feature_table(spark, root), "career_features")
+    return publish(spark, career_feature_table(spark, root), "career_features", root)
 
 
 # ---------------------------------------------------------------- transfer features
@@ -242,7 +237,7 @@ def transfer_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_features(spark: SparkSession, root: str) -> DataFrame:
     """The transfer feature table with its label, written and read back."""
-    return write_table(spark, transfer_feature_table(spark, root), "transfer_features")
+    return publish(spark, transfer_feature_table(spark, root), "transfer_features", root)
 
 
 def season_transfer_features(spark: SparkSession, root: str) -> DataFrame:

@@ -65,10 +65,10 @@ def column_summary(df: DataFrame, model: str, table: str) -> DataFrame:
 def prepare_model_tables(spark: SparkSession, root: str) -> DataFrame:
     """Turn the raw tables into header CSV, prepare both models' tables from that, and sum them up."""
     def from_csv(name: str) -> tuple[str, DataFrame]:
-        folder = publish_with(spark, f"raw_csv/{name}", lambda f: write_csv(spread(read_table(spark, root, name)), f))
+        folder = publish_with(spark, f"raw_csv/{name}", root, lambda f: write_csv(spread(read_table(spark, root, name)), f))
         return name, read_csv_as(spark, folder, declared_schema(name))
 
     prepared = model_tables(dict(run_concurrently(from_csv, MODEL_SOURCES)))
     summaries = run_concurrently(
-        lambda key: column_summary(publish(spark, prepared[key], f"model_tables/{key[0]}/{key[1]}"), *key), list(prepared))
+        lambda key: column_summary(publish(spark, prepared[key], f"model_tables/{key[0]}/{key[1]}", root), *key), list(prepared))
     return reduce(DataFrame.unionByName, summaries)

@@ -75,7 +75,7 @@ def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
             ids = F.broadcast(ids)
         orphans = (table(name).join(ids, col, "left_semi")
                    .withColumn("source_table", F.lit(name)).withColumn("source_column", F.lit(col)))
-        publish(spark, orphans, f"quarantine/{name}.{col}")
+        publish(spark, orphans, f"quarantine/{name}.{col}", root)
         marked.unpersist()
         return (name, col, target, counts["rows"], counts["null_refs"], counts["orphan_refs"],
                 counts["distinct_orphans"])

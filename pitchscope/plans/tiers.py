@@ -20,9 +20,9 @@ from pitchscope.operators.pca import fit_pca, project
 from pitchscope.operators.quantiles import exact_quantiles
 from pitchscope.operators.relational import filter_active
 from pitchscope.operators.scaling import Standardizer, fit_standardizer
-from pitchscope.plans.features import career_feature_table, write_table
+from pitchscope.plans.features import career_feature_table
 from pitchscope.session import ensure_checkpoint_dir
-from pitchscope.sources.sinks import publish_with
+from pitchscope.sources.sinks import publish, publish_with
 from pitchscope.sources.vectors import read_vectors, write_vectors
 
 # The ten clustering features, in vector order.
@@ -97,7 +97,7 @@ def standardized_career_features(spark: SparkSession, root: str) -> DataFrame:
 def cluster_input_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the clustering matrix as id-first headerless TSV and read it back."""
     feats = standardized_career_features(spark, root)
-    path = publish_with(spark, "cluster_input",
+    path = publish_with(spark, "cluster_input", root,
                         lambda folder: write_vectors(feats, "player_id", "features", folder))
     return read_vectors(spark, path, id_first=True).withColumnRenamed("id", "player_id")
 
@@ -162,8 +162,8 @@ def _centroid_frame(spark: SparkSession, run: TierRun) -> DataFrame:
 def player_tiers(spark: SparkSession, root: str) -> DataFrame:
     """Active players with their cluster and tier name; writes the tiers and centroids."""
     run = fit_tiers(spark, root)
-    tiers = write_table(spark, tier_table(run), "player_tiers")
-    write_table(spark, _centroid_frame(spark, run), "player_tier_centroids")
+    tiers = publish(spark, tier_table(run), "player_tiers", root)
+    publish(spark, _centroid_frame(spark, run), "player_tier_centroids", root)
     return tiers
 
 

@@ -18,9 +18,9 @@ from pitchscope.operators import metrics
 from pitchscope.operators.knn import knn_join, vote
 from pitchscope.operators.sampling import seeded_top_n_per_group, stratified_split as split_rows
 from pitchscope.operators.scaling import Standardizer, fit_array_standardizer
-from pitchscope.plans.features import FEATURE_COLUMNS, transfer_feature_table, write_table
+from pitchscope.plans.features import FEATURE_COLUMNS, transfer_feature_table
 from pitchscope.session import ensure_checkpoint_dir
-from pitchscope.sources.sinks import current, files_digest, for_source, publish
+from pitchscope.sources.sinks import files_digest, kept_table, publish, published
 from pitchscope.sources.tables import read_tables, table_path
 
 K = 3
@@ -65,13 +65,13 @@ def split_table(spark: SparkSession, root: str, features: DataFrame | None = Non
     """The exact stratified split: the stored one if its input files are unchanged, else made and stored."""
     read_tables(spark, root, SPLIT_INPUTS)  # names the table that is missing
     digest = files_digest(spark, [table_path(root, name) for name in SPLIT_INPUTS])
-    table = f"transfer_split/rules{SPLIT_RULES}-{digest}"
-    stored = current(spark, table)
+    table = kept_table(spark, f"transfer_split/rules{SPLIT_RULES}-{digest}")
+    stored = table.read()
     if stored is not None:
         return stored
     feats = features if features is not None else transfer_feature_table(spark, root)
     split = split_rows(knn_input(feats), "id", "label", seed=SEED)
-    return write_table(spark, split.select("id", "label", "split", "features"), table)
+    return table.commit(split.select("id", "label", "split", "features"))
 
 
 def prepare(spark: SparkSession, root: str, features: DataFrame | None = None) -> SplitRun:
@@ -120,7 +120,7 @@ def knn_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_knn_classify(spark: SparkSession, root: str) -> DataFrame:
     """Majority-vote predictions for validation and test, written and read back."""
-    return write_table(spark, predictions(spark, root), "transfer_predictions")
+    return publish(spark, predictions(spark, root), "transfer_predictions", root)
 
 
 def transfer_knn_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -147,12 +147,12 @@ def store_model(spark: SparkSession, root: str, run: SplitRun, k: int = K) -> No
     devs = F.array(*[F.lit(float(s or 0.0)) for s in run.scaler.deviations])
     publish(spark, run.train().select("id", "label", "features", means.alias("means"),
                                       devs.alias("deviations"), F.lit(k).cast("int").alias("k")),
-            for_source(MODEL_TABLE, root))
+            MODEL_TABLE, root)
 
 
 def load_model(spark: SparkSession, root: str) -> tuple[DataFrame, Standardizer, int]:
     """Reload the current model of ``root``: train rows, the scaler and k."""
-    model = current(spark, for_source(MODEL_TABLE, root))
+    model = published(spark, MODEL_TABLE, root)
     if model is None:
         raise ValueError(f"no stored model table '{MODEL_TABLE}' for {root}")
     head = model.select("means", "deviations", "k").first()
@@ -198,9 +198,9 @@ def transfer_knn_subset(spark: SparkSession, root: str) -> DataFrame:
 def transfer_knn_predict(spark: SparkSession, root: str) -> DataFrame:
     """End to end: features, split, train-fitted scaling, 3-NN over the whole train split,
     predictions and evaluation.  Writes the features, the predictions and the model."""
-    feats = write_table(spark, transfer_feature_table(spark, root), "transfer_features")
+    feats = publish(spark, transfer_feature_table(spark, root), "transfer_features", root)
     run = prepare(spark, root, feats)
-    pred = write_table(spark, classify(run, neighbours(spark, run)), "transfer_predictions")
+    pred = publish(spark, classify(run, neighbours(spark, run)), "transfer_predictions", root)
     store_model(spark, root, run)
     acc = metrics.accuracy_f1(pred)
     report = metrics.classification_report(pred)
