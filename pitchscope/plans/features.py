@@ -208,14 +208,12 @@ FEATURE_COLUMNS = (tuple(f"{m}_3yr" for m in METRICS) + tuple(f"{m}_6yr" for m i
                       "games_missed_inj_6yr", "matches_nat", "goals_nat"))
 
 
-def build_transfer_features(transfers: DataFrame, performances: DataFrame, injuries: DataFrame,
-                            national: DataFrame) -> DataFrame:
-    """Thirty trailing-season features and the next-season transfer label.
+def trailing_features(performances: DataFrame, injuries: DataFrame, national: DataFrame, cutoff: int) -> DataFrame:
+    """Thirty features per player: sums over the three and six seasons up to ``cutoff``, and national totals.
 
     Both trailing spans come out of one conditional aggregation per source.
     National totals are all-time and ignore the cut-off (a known leak).
     """
-    target, cutoff, _ = target_and_cutoff(transfers)
     last3 = F.col("season_year") >= cutoff - 2
     perf = conditional_sums(_season_window(performances, cutoff), ["player_id"], METRICS,
                             [(last3, "", "_3yr"), (F.lit(True), "", "_6yr")])
@@ -224,7 +222,14 @@ def build_transfer_features(transfers: DataFrame, performances: DataFrame, injur
     nat = (national_totals(national)
            .withColumnRenamed("national_matches_total", "matches_nat")
            .withColumnRenamed("national_goals_total", "goals_nat"))
-    feats = fill_zero(merge_outer([perf, inj, nat], "player_id"), list(FEATURE_COLUMNS))
+    return fill_zero(merge_outer([perf, inj, nat], "player_id"), list(FEATURE_COLUMNS))
+
+
+def build_transfer_features(transfers: DataFrame, performances: DataFrame, injuries: DataFrame,
+                            national: DataFrame) -> DataFrame:
+    """The trailing-season features up to the cut-off season and the next-season transfer label."""
+    target, cutoff, _ = target_and_cutoff(transfers)
+    feats = trailing_features(performances, injuries, national, cutoff)
     return _add_label(feats, transfers, target).select("player_id", *FEATURE_COLUMNS, "transferred")
 
 

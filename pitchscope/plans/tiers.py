@@ -20,6 +20,7 @@ from pitchscope.operators.pca import fit_pca, project
 from pitchscope.operators.quantiles import exact_quantiles
 from pitchscope.operators.relational import filter_active
 from pitchscope.operators.scaling import Standardizer, fit_standardizer
+from pitchscope.operators.neighbour_graph import neighbour_graph
 from pitchscope.plans.features import career_feature_table
 from pitchscope.session import ensure_checkpoint_dir
 from pitchscope.sources.sinks import publish, publish_with
@@ -94,6 +95,12 @@ def standardized_career_features(spark: SparkSession, root: str) -> DataFrame:
     return points.select("player_id", _vector(X).alias("features"))
 
 
+def similar_players(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every active player, the ``k`` players with the most similar standardized career features."""
+    points = standardized_career_features(spark, root).withColumnRenamed("player_id", "id")
+    return neighbour_graph(points, k).withColumnRenamed("id", "player_id")
+
+
 def cluster_input_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the clustering matrix as id-first headerless TSV and read it back."""
     feats = standardized_career_features(spark, root)
