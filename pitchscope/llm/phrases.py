@@ -57,14 +57,15 @@ def _lead_windows(groups: pa.Array, texts: pa.Array, longest: int) -> pa.Table:
     # An absent word has the place behind all others, which holds the empty text.
     known = pa.concat_arrays([flat.dictionary.cast(pa.string()), pa.array([""])])
     values = pc.take(groups, own).dictionary_encode().dictionary
-    return pa.table([values.take(found["_group"]), *[
-        known.take(pc.if_else(pc.less(found[n], 0), len(known) - 1, found[n])) for n in names[1:]], found["count_all"]], [*names, "_n"])
+    words = [known.take(pc.if_else(pc.less(found[n], 0), len(known) - 1, found[n])) for n in names[1:]]
+    return pa.table([values.take(found["_group"]), pc.binary_join_element_wise(*words[:-1], " "), words[-1], found["count_all"]],
+                    ["_group", "_head", "_last", "_n"])
 
 
 def windows(docs: DataFrame, longest: int, group: str = "lang", text: str = "text") -> DataFrame:
-    """The padded windows that open at each word: _group, w1 to w<longest>, and their number _n.
+    """The windows of ``longest`` words that open at each word: _group, _head (all words but the last), _last and their number _n.
 
-    Letters A-Z are lower-cased.  Past the end of a piece the columns are empty texts.  Equal
+    Letters A-Z are lower-cased.  Past the end of a piece the words are empty texts.  Equal
     windows of neighbouring texts are counted together; they can still occur in several rows.
     """
     def count(batches):
@@ -72,8 +73,8 @@ def windows(docs: DataFrame, longest: int, group: str = "lang", text: str = "tex
             for part in _slices(batch):
                 yield from _lead_windows(part.column(0), part.column(1), longest).to_batches()
 
-    schema = ", ".join(["_group string", *[f"w{k + 1} string" for k in range(longest)], "_n long"])
-    return docs.where(F.col(text) != "").select(F.col(group).alias("_group"), F.col(text).alias("_text")).mapInArrow(count, schema)
+    return (docs.where(F.col(text) != "").select(F.col(group).alias("_group"), F.col(text).alias("_text"))
+            .mapInArrow(count, "_group string, _head string, _last string, _n long"))
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int, group: str = "lang", text: str = "text") -> DataFrame:
@@ -83,12 +84,16 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, group: str = "lang"
     of the group.
     """
     names = [f"w{k + 1}" for k in range(longest)]
-    # Windows with the same beginning meet in one task, so their beginning is summed before the next shuffle.
-    full = (windows(docs, longest, group, text).repartition("_group", *names[:-1])
-            .groupBy("_group", *names).agg(F.sum("_n").alias("_n")))
-    # A rare window counts for its beginnings alone, so its last word may count as absent.
-    last = F.when(F.col("_n") >= least, F.col(names[-1])).otherwise("")
-    summed = (full.withColumn(names[-1], last).rollup("_group", *names)
+    # Windows with the same head meet in one task, where the head's own count is summed as well.
+    full = (windows(docs, longest, group, text).repartition("_group", "_head")
+            .groupBy("_group", "_head", "_last").agg(F.sum("_n").alias("_n"))
+            .withColumn("_heads", F.sum("_n").over(Window.partitionBy("_group", "_head"))))
+    # What is rare counts for its beginnings alone, so its last word may count as absent.
+    words = F.split("_head", " ")
+    full = full.select("_group", "_n", *[words[k].alias(n) for k, n in enumerate(names[:-2])],
+                       F.when(F.col("_heads") >= least, words[longest - 2]).otherwise("").alias(names[-2]),
+                       F.when(F.col("_n") >= least, F.col("_last")).otherwise("").alias(names[-1]))
+    summed = (full.rollup("_group", *names)
               .agg(F.sum("_n").alias("f"), F.grouping("_group").alias("_all")).where("_all = 0"))
     # Absent words are empty texts, summed-up ones null.  Only whole beginnings of windows are phrases;
     # as this depends on the grouped columns alone, Spark drops the others before it shuffles the sums.
