@@ -44,7 +44,10 @@ def _lead_windows(groups: pa.Array, texts: pa.Array, longest: int) -> pa.Table:
     filled = pc.not_equal(flat, "")
     flat, piece = flat.filter(filled).dictionary_encode(), piece.filter(filled).to_numpy()
     own = pc.take(pc.list_parent_indices(pieces), pa.array(piece)) if len(piece) else pa.array([], pa.int64())
-    word = flat.indices.to_numpy()
+    order = pc.sort_indices(flat.dictionary).to_numpy()
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    word = place[flat.indices.to_numpy()]  # numbers in the words' own order
     columns = [pc.take(groups, own).dictionary_encode().indices, pa.array(word)]
     for k in range(1, longest):
         led = np.full(len(word), -1, np.int32)
@@ -55,7 +58,7 @@ def _lead_windows(groups: pa.Array, texts: pa.Array, longest: int) -> pa.Table:
     found = pa.table(columns, names).group_by(names, use_threads=False).aggregate([([], "count_all")])
     found = found.sort_by([(n, "ascending") for n in names])  # neighbours that share words take little room in a shuffle
     # An absent word has the place behind all others, which holds the empty text.
-    known = pa.concat_arrays([flat.dictionary.cast(pa.string()), pa.array([""])])
+    known = pa.concat_arrays([flat.dictionary.take(order).cast(pa.string()), pa.array([""])])
     values = pc.take(groups, own).dictionary_encode().dictionary
     words = [known.take(pc.if_else(pc.less(found[n], 0), len(known) - 1, found[n])) for n in names[1:]]
     return pa.table([values.take(found["_group"]), pc.binary_join_element_wise(*words[:-1], " "), words[-1], found["count_all"]],
