@@ -7,8 +7,6 @@ slice, and the smallest sum names the language.
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +24,6 @@ SLICE_BYTES = 16_384
 #: A text of at least so many bytes should compress better by this share in one language than in any other.
 CLEAR_BYTES, CLEAR_MARGIN = 200, 0.004
 
-_LETTER = re.compile(r"[^\W\d_]")
 _NO_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -84,7 +81,7 @@ def classify(docs: DataFrame, languages: list[tuple[str, bytes]], carry: list[st
             found = []
             for text in batch.column(len(carry)):
                 text = text.as_py()
-                if not packers or not text or not _LETTER.search(text):
+                if not packers or not text or not any(map(str.isalpha, text)):
                     found.append(("und", 0.0, False))
                     continue
                 words = words_only(text)

@@ -234,3 +234,9 @@ def test_toxicity_on_unseen_documents_and_odd_rows(spark, data_dir, odd, empty):
     unlabelled = toxicity.learn_chain(odd, labels.where("false"), toxicity.CATEGORIES)
     assert toxicity.score(odd, unlabelled, ["low", "bad"], ["doc_id"]).where("abs(bad - 0.5) > 0.001").isEmpty()
     assert toxicity.score(empty, chain, ["low", "bad"], ["doc_id"]).isEmpty()
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([("½ ² ① 7",), ("ª",), ("the cat",)], "text string")
+    found = language.classify(docs, [("en", b" the cat and the dog ")], ["text"]).select("text", "lang_pred").collect()
+    assert dict(found) == {"½ ² ① 7": "und", "ª": "en", "the cat": "en"}
