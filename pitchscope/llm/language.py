@@ -21,8 +21,8 @@ LEVEL = 6
 #: Bytes compressed on their own.  A dictionary saves a bounded number of bytes before a text
 #: compresses against its own history, so only slices keep the margin from shrinking with length.
 SLICE_BYTES = 16_384
-#: A text of at least so many bytes should compress better by this share in one language than in any other.
-CLEAR_BYTES, CLEAR_MARGIN = 200, 0.004
+#: A text should compress better by this share in one language than in any other, however long it is.
+CLEAR_MARGIN = 0.004
 
 _NO_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -65,8 +65,7 @@ def classify(docs: DataFrame, languages: list[tuple[str, bytes]], carry: list[st
     """Predict the language of each whole text, from the text alone.
 
     Returns the columns in ``carry`` and, under ``names``: the language, the share by which
-    it compresses better than the next (0 to 1), and whether that margin is clear (narrow
-    ones count only against texts of some length).  Null texts and texts without a letter
+    it compresses better than the next (0 to 1), and whether that margin is clear.  Null texts and texts without a letter
     are ``und`` with score 0 and not clear.  Ties go to the more frequent language.
     """
     def predict(batches):
@@ -90,7 +89,7 @@ def classify(docs: DataFrame, languages: list[tuple[str, bytes]], carry: list[st
                 best = sizes.index(min(sizes))
                 others = sizes[:best] + sizes[best + 1:]
                 score = 1 - sizes[best] / min(others) if others else 1.0
-                found.append((packers[best][0], score, score >= CLEAR_MARGIN or len(words) < CLEAR_BYTES))
+                found.append((packers[best][0], score, score >= CLEAR_MARGIN))
             lang, score, clear = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(clear, pa.bool_())],

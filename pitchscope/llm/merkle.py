@@ -1,9 +1,10 @@
 """Merkle-tree fingerprints of texts, which tell equality at the root and locate edits below it.
 
-A text is a tree of sections, paragraphs and short runs of words.  Lines are paragraphs.  A
-section ends at an empty line or behind a paragraph whose own hash says so, and a run
-ends behind a word whose hash says so; cuts thus depend on the text around them only, and
-an edit leaves the rest of the tree as it was.  Every node's digest covers its children.
+A text is a tree of sections, paragraphs and short runs of characters.  Lines are paragraphs.
+A section ends at an empty line or behind a paragraph whose own hash says so, and a run ends
+where a hash of the eight bytes before says so; cuts thus depend on the text around them, and
+an edit leaves the rest of the tree as it was.  Text that repeats itself may hold no such
+place and is cut at fixed distances.  Every node's digest covers those of its children.
 
 A fingerprint is written as ``root:section/section/...``; a section is
 ``digest=paragraph.paragraph...``, a paragraph its digest and those of its runs, eight
@@ -21,7 +22,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchscope.llm.wordhash import joined_hashes, node_hashes, word_hashes, word_starts
+from pitchscope.llm.wordhash import joined_hashes, mixed, node_hashes, word_starts
+
+#: Characters in a run on average: a quarter of what precedes it within these bounds, so that short texts have several runs too.
+SHORT_RUN, LONG_RUN = 6, 64
 
 
 def _hex(digests: np.ndarray) -> list[str]:
@@ -29,6 +33,25 @@ def _hex(digests: np.ndarray) -> list[str]:
     return [text[k:k + 8] for k in range(0, len(text), 8)]
 
 
+def _run_starts(data: np.ndarray, opening: np.ndarray) -> np.ndarray:
+    """Where runs begin: at ``opening``, where the bytes before say so, and at fixed distances in what is still long."""
+    character = np.flatnonzero((data & 0xC0) != 0x80)
+    window = np.concatenate([np.zeros(8, np.uint64), data])
+    for size in (1, 2, 4):
+        window = window[size:] | window[:-size] << np.uint64(8 * size)
+    mean = np.clip(np.arange(len(character)) / 4, SHORT_RUN, LONG_RUN)
+    ends = character[(mixed(window[character]) >> np.uint64(32)) * mean < 1 << 32]
+    ends = ends[ends - opening[np.searchsorted(opening, ends, "right") - 1] >= 8]  # the paragraph before has no say
+    starts = np.union1d(opening, ends)
+    places = np.searchsorted(character, starts)
+    lengths = np.diff(places, append=len(character))
+    ends = np.cumsum(np.clip(8 * np.arange(lengths.max() // (4 * SHORT_RUN) + 1), 4 * SHORT_RUN, 4 * LONG_RUN))
+    first = np.searchsorted(ends, 4 * mean[places])  # up to four times the mean, a run may stay whole
+    cuts = np.maximum(np.searchsorted(ends, lengths) - first, 0)
+    further = np.repeat(places, cuts) + ends[np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts - first, cuts)]
+    return np.union1d(starts, character[further])
+
+
 def fingerprint(text: str | None) -> str:
     """The fingerprint of a text; null counts as empty.  Equal texts, and only they, share a root."""
     raw = (text or "").encode()
@@ -41,18 +64,17 @@ def fingerprint(text: str | None) -> str:
     lines = np.flatnonzero(data == 10)
     line = np.searchsorted(lines, words)
     opens = np.diff(line, prepend=-1) > 0
-    run = opens.copy()
-    run[1:] |= word_hashes(data, words)[:-1] % np.uint64(12) == 0
-    starts = words[run].copy()
-    starts[0] = 0  # white space before the first word belongs to it
+    opening = words[opens]
+    opening[0] = 0  # white space before the first word belongs to it
+    starts = _run_starts(data, opening)
     runs = joined_hashes(data, starts)
-    paragraph = np.flatnonzero(opens[run])
+    paragraph = np.searchsorted(starts, opening)
     paragraphs = node_hashes(runs, paragraph)
     section = np.ones(len(paragraph), bool)
     section[1:] = (paragraphs[:-1] % np.uint64(6) == 0) | (np.diff(line[opens]) > 1)
     section = np.flatnonzero(section)
     sections = node_hashes(paragraphs, section)
-    root.update(runs.tobytes() + len(raw).to_bytes(8, "little"))
+    root.update(sections.tobytes() + len(raw).to_bytes(8, "little"))
     leaf, inner, top = _hex(runs), _hex(paragraphs), _hex(sections)
     ends, groups = [*paragraph.tolist(), len(leaf)], [*section.tolist(), len(inner)]
     inner = [node + "".join(leaf[ends[k]:ends[k + 1]]) for k, node in enumerate(inner)]
@@ -70,7 +92,7 @@ def _differing(a: str, b: str) -> tuple[Counter, Counter]:
 
 
 def _runs(tree: str) -> int:
-    """Number of word runs: every section has a digest, '=' and a separator, every paragraph a digest and a dot."""
+    """Number of runs: every section has a digest, '=' and a separator, every paragraph a digest and a dot."""
     if len(tree) <= 33:
         return 0
     sections, dots = tree.count("/") + 1, tree.count(".")
@@ -78,7 +100,7 @@ def _runs(tree: str) -> int:
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of word runs that two fingerprints have in common: 1 if equal, 0 if nothing is shared."""
+    """Share of runs that two fingerprints have in common: 1 if equal, 0 if nothing is shared."""
     if a[:32] == b[:32]:
         return 1.0
     total = _runs(a) + _runs(b)

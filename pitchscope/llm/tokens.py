@@ -6,7 +6,8 @@ each piece.  Cuts are made before a space that follows anything but white space,
 ASCII character that is no letter and follows a letter, and after a single line break
 before a letter.  No token of a byte-pair tokenizer that splits on letters, digits, signs
 and white space reaches across such a place, so the ids of the pieces, joined, are the ids
-of the whole text.  Texts with any other character are encoded whole.
+of the whole text.  Texts with any other character, or with the string of a special token,
+are encoded whole.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 
 from pitchscope.llm.wordhash import joined_hashes, text_slices
+from pitchscope.llm.workers import kept
 
 #: Beyond so many distinct pieces a worker forgets them, which bounds its memory.
 MOST_PIECES = 2_000_000
@@ -53,14 +55,15 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes texts as the tokenizer would whole, special-token strings being ordinary text."""
+    """Encodes texts as the tokenizer would whole; the string of a special token gives that token."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(added) or b"(?!)")
         self.folds = self.whole(" Ab") == self.whole("ab")
         self._forget()
 
@@ -115,7 +118,9 @@ class TextEncoder:
         Null texts have no ids.  A slice covers about a megabyte of text.
         """
         for row, data, offsets in text_slices(column):
-            odd = np.unique(np.searchsorted(offsets, np.flatnonzero(_beyond_latin(data)), "right") - 1)
+            special = [m.start() for m in self.special.finditer(data)]
+            odd = np.concatenate([np.flatnonzero(_beyond_latin(data)), np.array(special, np.int64)])
+            odd = np.unique(np.searchsorted(offsets, odd, "right") - 1)
             start = 0
             for k in [*odd.tolist(), len(offsets) - 1]:
                 part = offsets[start:k + 1] if k < len(offsets) - 1 else offsets[start:]
@@ -129,16 +134,8 @@ class TextEncoder:
 
 
 def encoder(path: str) -> TextEncoder:
-    """One encoder per tokenizer file and Python worker, so later tasks know the words of earlier ones.
-
-    This package's functions reach the workers by value, anew for each task; what shall
-    outlive a task is therefore kept with the installed library.
-    """
-    import tokenizers
-    kept = vars(tokenizers).setdefault("_encoders_by_path", {})
-    if path not in kept:
-        kept[path] = TextEncoder(path)
-    return kept[path]
+    """One encoder per tokenizer file and Python worker, so later tasks know the words of earlier ones."""
+    return kept(f"text encoder {path}", lambda: TextEncoder(path))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -25,13 +25,17 @@ _CHUNK = 1 << 18
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def payload_digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def record(page: str, url: str | None, payload: bytes, original: str | None, date: str) -> bytes:
     """One response record, or a revisit record without payload if ``original`` names the page it repeats."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if original is None else b"")
     head = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page}>",
             f"WARC-Date: {date}", f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~') if url else f'urn:page:{page}'}",
-            f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"]
+            f"WARC-Payload-Digest: sha1:{payload_digest(payload)}"]
     if original is not None:
         head += [f"WARC-Profile: {_REVISIT}", f"WARC-Refers-To: <urn:page:{original}>"]
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
@@ -159,7 +163,12 @@ def normalise_archives(paths: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archives(paths: DataFrame) -> DataFrame:
-    """One row per record, each read by its place in the index."""
+    """One row per record, each read by its place in the index.
+
+    Length and digest of a response are those of the payload read; if its headers say
+    otherwise, the archive is damaged and a ValueError names the record.  A revisit has no
+    payload, so its headers speak for it.
+    """
     def page(urn: str | None) -> int | None:
         name = (urn or "<urn:page:none>")[10:-1].split(":")[0]
         return None if name == "none" else int(name)
@@ -177,9 +186,11 @@ def read_archives(paths: DataFrame) -> DataFrame:
                             archive.seek(int(offset))
                             raw = zlib.decompress(archive.read(int(length)), _GZIP)
                             head, _, block = raw.partition(b"\r\n\r\n")
-                            fields, http = headers(head), headers(block[:block.index(b"\r\n\r\n")])
-                            rows.append({"page_id": page(name), "payload_bytes": int(http["content-length"]),
-                                         "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:"),
+                            fields, (http, _, payload) = headers(head), block.removesuffix(b"\r\n\r\n").partition(b"\r\n\r\n")
+                            stated = int(headers(http)["content-length"]), fields["warc-payload-digest"].removeprefix("sha1:")
+                            if kind == "response" and stated != (len(payload), payload_digest(payload)):
+                                raise ValueError(f"the payload of {name} in {path} is not the one that was written")
+                            rows.append({"page_id": page(name), "payload_bytes": stated[0], "payload_digest": stated[1],
                                          "record_type": kind, "refers_to": page(fields.get("warc-refers-to"))})
                         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 

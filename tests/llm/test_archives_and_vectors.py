@@ -3,6 +3,8 @@
 import gzip
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pitchscope.llm import nearest, warc
@@ -22,6 +24,15 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(warc.normalise_archives(warc.write_archives(pages.limit(0), folder + "/c"), folder + "/d")).isEmpty()
 
 
+def test_a_damaged_payload_is_noticed(spark, tmp_path):
+    # The payload is changed on purpose, behind headers that state the old one.
+    raw = warc.record("1", None, b"as it was", None, "1970-01-01T00:00:00Z").replace(b"as it was", b"as it is!")
+    (tmp_path / "in.warc.gz").write_bytes(gzip.compress(raw))
+    warc.normalise(str(tmp_path / "in.warc.gz"), str(tmp_path / "out.warc.gz"))
+    with pytest.raises(Exception, match="not the one that was written"):
+        warc.read_archives(spark.createDataFrame([(str(tmp_path / "out.warc.gz"),)], "path string")).collect()
+
+
 def test_a_single_stream_becomes_one_member_per_record(tmp_path):
     raw = [warc.record(str(k), None, b"text %d" % k, None, "1970-01-01T00:00:00Z") for k in range(5)]
     (tmp_path / "in.warc.gz").write_bytes(gzip.compress(b"".join(raw[:3])) + gzip.compress(b"".join(raw[3:])))
@@ -64,6 +75,20 @@ def test_one_document_of_a_group_stays_whatever_its_ids(spark):
     assert got == [(0, "a"), (0, "d"), (3, "b"), (5, "c"), (7, "-")] and len(left) == 6
 
 
+def test_stages_keep_columns_of_any_name(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    names = ["_id", "_of", "_text", "_lang", "_toxic", "toxic", "key", "size", "copies", "a.b"]
+    odd = docs.limit(3).selectExpr("null doc_id", "null text", *(f"null {c}" for c in docs.columns[2:]))
+    docs = docs.unionByName(odd).unionByName(docs.limit(20)).select("*", *(F.concat(F.lit(n), "doc_id").alias(n) for n in names))
+    for stage_name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, root)
+        assert left.columns == docs.columns, stage_name
+        rows = left.collect()
+        assert len(rows) > 0.5 * docs.count() and all(r[n] == (None if r["doc_id"] is None else f"{n}{r['doc_id']}") for r in rows for n in names), stage_name
+    assert corpus_pipeline.pack_sequences(spark, docs, root).select("doc_id", "piece").count() >= docs.count()
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet")

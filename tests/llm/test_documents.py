@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from pitchscope.llm import language, merkle, minhash, mixing, packing, sharding, token_files, toxicity
 from pitchscope.llm.storage import new_folder
@@ -68,13 +69,14 @@ def test_min_max_signatures_estimate_similarity():
 def test_cached_encoding_equals_the_tokenizer(name):
     import pyarrow as pa
     encode = TextEncoder(tokenizer_file(name))
-    signs = np.array(list("ab'sT .,\n\t 1é!\x1cÉ×Ω"))
+    signs = np.array([*"ab'sT .,\n\t 1é!\x1cÉ×Ω", "<|endoftext|>", "<|endof"])
     draw = np.random.default_rng(1)
     texts = [r[1] for r in ODD[:-1]] + ["".join(signs[draw.integers(0, len(signs), 20)]) for _ in range(2000)]
     got = [None] * len(texts)
     for row, ids, at in encode.encode(pa.array(texts, pa.string())):
         got[row:row + len(at) - 1] = [ids[a:b].tolist() for a, b in zip(at, at[1:], strict=False)]
-    assert got == [encode.whole(t) if t else [] for t in texts]
+    plain = Tokenizer.from_file(tokenizer_file(name))
+    assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_token_files_round_trip(spark, odd, empty):
@@ -179,6 +181,20 @@ def test_fingerprints_tell_equality_and_place_edits():
     assert merkle.likeness(a, merkle.fingerprint("nothing shared")) == 0 == merkle.likeness(a, merkle.fingerprint(""))
 
 
+@pytest.mark.parametrize("text", [
+    "again " * 5000, "a" * 200, "吾輩は猫である。名前はまだ無い。どこで生れたかとんと見当がつかぬ。" * 2,
+    "".join(chr(0x4E00 + k * k % 5000) for k in range(3000))], ids=["one word", "one letter", "Japanese", "Chinese signs"])
+def test_a_changed_end_leaves_most_of_a_fingerprint(text):
+    quarter = len(text) // 4
+    edited = text[:len(text) - quarter] + ("XYZ, another text. " * quarter)[:quarter]
+    assert merkle.likeness(merkle.fingerprint(text), merkle.fingerprint(edited)) > 0.5
+
+
+def test_short_texts_have_several_runs():
+    a, b = map(merkle.fingerprint, ("a dozen short words are enough, as runs begin short", "a dozen short words are enough, as runs begin with"))
+    assert 0.3 < merkle.likeness(a, b) < 1
+
+
 def test_each_document_meets_the_next(odd, empty):
     meet = lambda docs: merkle.with_next_text(
         docs, lambda i, text, after: {"doc_id": i, "own": hashlib.md5(text.encode()).hexdigest(), "after": hashlib.md5(after.encode()).hexdigest()},
@@ -212,6 +228,17 @@ def test_the_language_of_a_very_long_text_is_clear(spark, data_dir):
     assert abs(whole["score"] - short["score"]) < 0.1 * short["score"]
 
 
+def test_one_rule_of_clarity_for_texts_of_any_length(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    learnt = language.learn_languages(docs.where(~language.held_out(docs.doc_id)))
+    english = " ".join(r["text"] for r in docs.where(language.held_out(docs.doc_id) & (docs.lang == "en")).orderBy("doc_id").collect())
+    lengths = [100, 199, 200, 100_000]
+    texts = spark.createDataFrame([(n, (english * 10)[:n]) for n in lengths] + [(0, "ok")], "doc_id long, text string")
+    rows = language.classify(texts, learnt, ["doc_id"]).collect()
+    assert {r["doc_id"] for r in rows if r["clear"]} == set(lengths)
+    assert all(r["clear"] == (r["score"] >= language.CLEAR_MARGIN) for r in rows)
+
+
 def test_a_shared_opening_does_not_fill_the_dictionaries(spark):
     opening = "permission is granted to everyone " * 40
     rows = [(k, opening + f"{word}{k} " * 3000, lang) for k in range(100) for lang, word in (("de", "wort"), ("fr", "mot"))]
