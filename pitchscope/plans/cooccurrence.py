@@ -45,7 +45,7 @@ def agent_club_rows(profiles: DataFrame, teams: DataFrame) -> DataFrame:
                  normalize_whitespace("competition_name").alias("competition_name"))
          .filter((F.col("club_name") != "") & (F.col("competition_name") != "")))
     return p.join(t, p.current_club_id == t.club_id, "inner").select(
-        "player_agent_name", "club_name", "competition_name", "_n")
+        "player_agent_name", "club_id", "club_name", "competition_name", "_n")
 
 
 def count_agent_club(rows: DataFrame) -> DataFrame:
