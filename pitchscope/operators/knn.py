@@ -1,11 +1,13 @@
 """Exact k-nearest-neighbour search around pivots, and majority voting.
 
-Some training rows, drawn by a seeded hash, are the pivots; every training row is filed in
-the cell of its nearest pivot.  A query first searches the cell of its own nearest pivot.
-The k-th distance found there bounds how far its neighbours can be, and by the triangle
-inequality the query then visits only cells that may hold a row within that bound.  Ties in
-distance go to the smaller training id, in the kernel and in the merge, so the result is
-exact and independent of pivots and partitioning.
+Equal rows are searched once: of equal training rows only the k with the smallest ids can be
+neighbours, and queries with equal features share their neighbours.  Some training rows, drawn
+by a seeded hash, are the pivots; every training row is filed in the cell of its nearest pivot.
+A query first searches the cell of its own nearest pivot.  The k-th distance found there bounds
+how far its neighbours can be, and by the triangle inequality the query then visits only cells
+that may hold a row within that bound.  Within a cell the same rule applies once more to small
+parts of it.  Ties in distance go to the smaller training id, in the kernel and in the merge, so
+the result is exact and independent of pivots and partitioning.
 """
 
 from __future__ import annotations
@@ -17,42 +19,112 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchscope.operators.blocks import DEFAULT_BLOCK_ROWS, matrix
+from pitchscope.operators.blocks import matrix
+from pitchscope.operators.relational import top_k_per_group
 from pitchscope.operators.sampling import seeded_top_n
 from pitchscope.session import ensure_checkpoint_dir
 
 NEIGHBOUR_SCHEMA = "id long, neighbour_id long, neighbour_label int, distance double"
-# Values (queries x training rows x dimensions) that a task holds at once for distances.
-CHUNK_VALUES = 4_000_000
-# Pivots at most; they are copied to every task.  Up to here their number is the root of
-# the number of training rows.
-MOST_PIVOTS = 4096
+# Queries, and training rows, that one task compares with each other.
+BLOCK_ROWS = 50_000
+# Queries of a block that are compared at once.
+CHUNK_ROWS = 16_384
+# Pivots are the root of the number of training rows, but only FEW_PIVOTS until cells have
+# CELL_ROWS rows: each further cell costs a copy of the queries that visit it.  All pivots are
+# copied to every task, so there is a limit to them.
+FEW_PIVOTS, CELL_ROWS, MOST_PIVOTS = 64, 20_000, 4096
+# Share of the squares by which rounding may misplace a distance.
+ROUNDING = 1e-12
+
+
+def _least_distance(far: np.ndarray, own: np.ndarray, between: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """How near each query can be at least to any row of each cell.
+
+    A row of another cell lies beyond the plane halfway between the two pivots and within
+    the cell's radius.
+    """
+    near = far[np.arange(len(own)), own][:, None]
+    apart = np.where(between[own] > 0, between[own], np.inf)
+    plane = (far ** 2 - near ** 2 - ROUNDING * (far ** 2 + radius ** 2)) / (2 * apart)
+    return np.maximum(plane, far - radius - ROUNDING * (far + radius))
+
+
+class _Cell:
+    """Training rows in small parts around some of them."""
+
+    def __init__(self, rows: np.ndarray):
+        self.rows = rows
+        self.pivots = np.unique(rows[::math.isqrt(len(rows))], axis=0)
+        far = _distances(rows, self.pivots)
+        part = far.argmin(1)
+        self.radius = np.zeros(len(self.pivots))
+        np.maximum.at(self.radius, part, far.min(1))
+        self.between = _distances(self.pivots, self.pivots)
+        self.parts = np.split(np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=len(self.pivots)))[:-1])
+        lengths = (rows ** 2).sum(1)
+        self.longest = lengths.max()
+        # A query (x, 1) times these gives its squared distances less its own square, exact but for rounding.
+        self.factors = [np.vstack([-2 * rows[own].T, lengths[own]]) for own in self.parts]
+
+    def nearest(self, queries: np.ndarray, bound: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, row and squared distance of the k nearest rows of each query, without some beyond its bound."""
+        lengths = (queries ** 2).sum(1)
+        slack = 10 * ROUNDING * (lengths + self.longest)
+        extended = np.column_stack([queries, np.ones(len(queries))])
+        limit = bound ** 2 * (1 + 10 * ROUNDING) + slack
+        far = _distances(queries, self.pivots)
+        if len(self.pivots) >= k:
+            limit = np.minimum(limit, np.partition(far, k - 1, axis=1)[:, k - 1] ** 2 + slack)
+        own = far.argmin(1)
+        least = np.maximum(_least_distance(far, own, self.between, self.radius), 0) ** 2
+        # The nearest parts first, since they lower the limit for all others.
+        first = np.argsort(far, axis=1)[:, :3]
+        found = [np.zeros((3, 0))]
+        for step in range(first.shape[1] + 1):
+            if step < first.shape[1]:
+                asked, part = np.arange(len(queries)), first[:, step]
+                open_ = least[asked, part] <= limit
+                asked, part = asked[open_], part[open_]
+                least[asked, part] = np.inf
+            else:
+                asked, part = np.nonzero((least <= limit[:, None]) & np.isfinite(least))
+            order = np.argsort(part, kind="stable")
+            for group in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                if len(group) == 0:
+                    continue
+                who, rows = asked[group], self.parts[part[group[0]]]
+                squares = extended[who] @ self.factors[part[group[0]]]
+                if step < first.shape[1] and len(rows) >= k:
+                    limit[who] = np.minimum(limit[who], np.partition(squares, k - 1, axis=1)[:, k - 1] + lengths[who] + 2 * slack[who])
+                at, to = np.divmod(np.flatnonzero(squares <= (limit[who] - lengths[who])[:, None]), len(rows))
+                found.append(np.stack([who[at], rows[to], squares[at, to] + lengths[who[at]]]))
+        query, row, squares = np.concatenate(found, axis=1)
+        query, row = query.astype(np.int64), row.astype(np.int64)
+        kept = squares <= limit[query] + slack[query]
+        query, row = query[kept], row[kept]
+        apart = queries[query] - self.rows[row]
+        squares = np.einsum("ij,ij->i", apart, apart)
+        order = np.lexsort((row, squares, query))
+        query, row, squares = query[order], row[order], squares[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        return query[rank < k], row[rank < k], squares[rank < k]
 
 
 def _nearest_kernel(k: int):
     def kernel(q, t):
         if len(q) == 0 or len(t) == 0:
             return pd.DataFrame({"id": [], "neighbour_id": [], "neighbour_label": [], "distance": []})
-        t = t.sort_values("id", kind="stable")
-        tx, qx = matrix(t, "features"), matrix(q, "features")
-        at, squares = [], []
-        step = max(1, CHUNK_VALUES // tx.size)
-        for s in range(0, len(qx), step):
-            diff = qx[s:s + step, None, :] - tx[None, :, :]
-            d2 = np.einsum("ijk,ijk->ij", diff, diff)
-            rows = np.arange(len(d2))
-            for _ in range(min(k, len(tx))):
-                nearest = d2.argmin(1)  # of equal ones the first, which has the smallest id
-                at.append(np.column_stack([s + rows, nearest]))
-                squares.append(d2[rows, nearest])
-                d2[rows, nearest] = np.inf
-        query, row = np.concatenate(at).T
-        return pd.DataFrame({
-            "id": q["id"].to_numpy(dtype=np.int64)[query],
-            "neighbour_id": t["id"].to_numpy(dtype=np.int64)[row],
-            "neighbour_label": t["label"].to_numpy(dtype=np.int32)[row],
-            "distance": np.sqrt(np.concatenate(squares)),
-        })
+        t = t.sort_values("id", kind="stable")  # of equally near rows the first has the smallest id
+        cell, found = _Cell(matrix(t, "features")), []
+        for own in _chunks([q], CHUNK_ROWS):
+            query, row, squares = cell.nearest(matrix(own, "features"), own["bound"].fillna(np.inf).to_numpy(np.float64), k)
+            found.append(pd.DataFrame({
+                "id": own["id"].to_numpy(dtype=np.int64)[query],
+                "neighbour_id": t["id"].to_numpy(dtype=np.int64)[row],
+                "neighbour_label": t["label"].to_numpy(dtype=np.int32)[row],
+                "distance": np.sqrt(squares),
+            }))
+        return pd.concat(found)
     return kernel
 
 
@@ -71,8 +143,8 @@ def _chunks(batches, rows: int = 1024):
 
 
 def draw_pivots(train: DataFrame, rows: int) -> np.ndarray:
-    """Distinct vectors of about the root of ``rows`` training rows, MOST_PIVOTS at most."""
-    n = min(MOST_PIVOTS, math.isqrt(rows - 1) + 1)
+    """Distinct vectors of some of the ``rows`` training rows."""
+    n = min(math.isqrt(rows - 1) + 1, max(FEW_PIVOTS, rows // CELL_ROWS), MOST_PIVOTS)
     drawn = seeded_top_n(train.select("id", "features"), "id", n, 0, "pivots").collect()
     return np.unique(np.array([r["features"] for r in drawn], dtype=np.float64), axis=0)
 
@@ -89,12 +161,11 @@ def file_by_pivot(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 def cells_in_reach(queries: DataFrame, pivots: np.ndarray, radius: np.ndarray, k: int) -> DataFrame:
-    """The further cells that each query (id, features, cell, bound) has to visit: id, features, cell.
+    """The further cells that each query (id, features, cell, bound) has to visit: id, features, cell, bound.
 
     ``radius`` is the distance of a cell's farthest row from its pivot, and ``bound`` the
     distance of the k-th row found in the query's own cell, or null.  Pivots are training
-    rows, so the k-th nearest pivot bounds the search too.  A row of another cell lies
-    beyond the plane halfway between the two pivots and within the cell's radius.
+    rows, so the k-th nearest pivot bounds the search too.
     """
     between = _distances(pivots, pivots)
 
@@ -104,15 +175,11 @@ def cells_in_reach(queries: DataFrame, pivots: np.ndarray, radius: np.ndarray, k
             bound = pdf["bound"].fillna(np.inf).to_numpy(dtype=np.float64)
             if len(pivots) >= k:
                 bound = np.minimum(bound, np.partition(far, k - 1, axis=1)[:, k - 1])
-            near = far[np.arange(len(own)), own][:, None]
-            apart = np.where(between[own] > 0, between[own], np.inf)
-            # Rounding may misplace the plane by a tiny share of the squares.
-            plane = (far ** 2 - near ** 2 - 1e-12 * (far ** 2 + radius ** 2)) / (2 * apart)
-            least = np.maximum(plane, far - radius - 1e-12 * (far + radius))
+            least = _least_distance(far, own, between, radius)
             row, cell = np.nonzero((least <= bound[:, None] * (1 + 1e-12)) & (np.arange(len(pivots)) != own[:, None]))
-            yield pdf.iloc[row][["id", "features"]].assign(cell=cell.astype(np.int32))
+            yield pdf.iloc[row][["id", "features"]].assign(cell=cell.astype(np.int32), bound=bound[row])
 
-    return queries.mapInPandas(visit, "id long, features array<double>, cell int")
+    return queries.mapInPandas(visit, "id long, features array<double>, cell int, bound double")
 
 
 def _search(visits: DataFrame, filed: DataFrame, k: int, block_rows: int) -> DataFrame:
@@ -129,7 +196,7 @@ def _search(visits: DataFrame, filed: DataFrame, k: int, block_rows: int) -> Dat
     # One row per pivot.
     plan = F.broadcast(blocks(visits, "query_blocks").join(blocks(filed, "train_blocks"), "cell"))
     left = (visits.join(plan, "cell").withColumn("q", block("query_blocks")).withColumn("t", every("train_blocks"))
-            .select("cell", "q", "t", "id", "features"))
+            .select("cell", "q", "t", "id", "features", "bound"))
     right = (filed.join(plan, "cell").withColumn("t", block("train_blocks")).withColumn("q", every("query_blocks"))
              .select("cell", "q", "t", "id", "label", "features"))
     return (left.groupBy("cell", "q", "t").cogroup(right.groupBy("cell", "q", "t"))
@@ -137,7 +204,7 @@ def _search(visits: DataFrame, filed: DataFrame, k: int, block_rows: int) -> Dat
 
 
 def knn_join(spark: SparkSession, queries: DataFrame, train: DataFrame, k: int = 3,
-             block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+             block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The exact k nearest training rows of every query.
 
     ``queries`` has ``id, features``; ``train`` has ``id, label, features``.
@@ -146,23 +213,30 @@ def knn_join(spark: SparkSession, queries: DataFrame, train: DataFrame, k: int =
     neighbours; an empty training set gives no rows.
     """
     ensure_checkpoint_dir(spark)
+    train = (top_k_per_group(train.select("id", "label", "features"), ["features"], [F.col("id")], k)
+             .drop("rank").checkpoint())
     rows = train.count()
     if rows == 0:
         return spark.createDataFrame([], NEIGHBOUR_SCHEMA + ", rank int")
     pivots = draw_pivots(train, rows)
-    filed = file_by_pivot(train.select("id", "label", "features"), pivots).checkpoint()
+    filed = file_by_pivot(train, pivots).checkpoint()
     radius = np.zeros(len(pivots))
     for cell, reach in filed.groupBy("cell").agg(F.max("reach")).collect():  # one row per pivot
         radius[cell] = reach
-    placed = file_by_pivot(queries.select("id", "features"), pivots).drop("reach").checkpoint()
-    home = _search(placed, filed, k, block_rows).checkpoint()
+    # One query for all with equal features, under the smallest of their ids.
+    asked = queries.groupBy("features").agg(F.min("id").alias("id")).select("id", "features").checkpoint()
+    placed = file_by_pivot(asked, pivots).drop("reach").checkpoint()
+    home = _search(placed.withColumn("bound", F.lit(None).cast("double")), filed, k, block_rows).checkpoint()
     w = Window.partitionBy("id").orderBy("distance", "neighbour_id")
     bounds = (home.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") == k)
               .select("id", F.col("distance").alias("bound")))
-    visits = cells_in_reach(placed.join(bounds, "id", "left"), pivots, radius, k)
-    return (home.unionByName(_search(visits, filed, k, block_rows))
-            .withColumn("rank", F.row_number().over(w).cast("int"))
-            .filter(F.col("rank") <= k))
+    # Kept, since the visits are counted per cell before they are made.
+    visits = cells_in_reach(placed.join(bounds, "id", "left"), pivots, radius, k).checkpoint()
+    found = (home.unionByName(_search(visits, filed, k, block_rows))
+             .withColumn("rank", F.row_number().over(w).cast("int"))
+             .filter(F.col("rank") <= k).withColumnRenamed("id", "_asked"))
+    equal = queries.select("id", "features").join(asked.withColumnRenamed("id", "_asked"), "features").select("id", "_asked")
+    return equal.join(found, "_asked").drop("_asked")
 
 
 def vote(neighbours: DataFrame, tie: str = "smallest") -> DataFrame:

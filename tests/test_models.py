@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pitchscope.operators import cluster_scores
 from pitchscope.operators.kmeans import assign, kmeans_fit, kmeans_pp_seeds, update_centroids
+from pitchscope.operators import knn
 from pitchscope.operators.knn import cells_in_reach, draw_pivots, file_by_pivot, knn_join, vote
 from pitchscope.operators.metrics import accuracy_f1, classification_report, confusion_matrix
 from pitchscope.operators.sampling import split_sizes, stratified_split
@@ -142,6 +143,21 @@ def test_knn_visits_few_cells_of_clustered_rows(spark):
     assert compared < 60 * 600 / 3
 
 
+def test_equal_rows_are_searched_once(spark, monkeypatch):
+    searched, search = [], knn._search
+
+    def counting(visits, filed, *rest):
+        searched.append((visits.count(), filed.count()))
+        return search(visits, filed, *rest)
+
+    monkeypatch.setattr(knn, "_search", counting)
+    tdf = spark.range(900).selectExpr("id", "cast(id % 2 as int) label", "array(double(id % 3), 0D) features")
+    qdf = spark.range(600).selectExpr("id", "array(double(id % 2), 1D) features")
+    got = {(r["id"], r["rank"]): (r["neighbour_id"], r["distance"]) for r in knn_join(spark, qdf, tdf, k=3).collect()}
+    assert got == {(q, n + 1): (q % 2 + 3 * n, 1.0) for q in range(600) for n in range(3)}
+    assert searched[0] == (2, 9)
+
+
 def test_vote_ties(spark):
     nb = spark.createDataFrame([(1, 1, 1, 1.0), (1, 2, 0, 2.0)],
                                "id long, rank int, neighbour_label int, distance double")
