@@ -2,6 +2,9 @@
 
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
+from pitchscope.operators.aggregates import distinct_counts, value_counts
 from pitchscope.plans.ingest import csv_type_inference, csv_typed_import, typed_profile
 from pitchscope.sources.csv import read_csv, write_csv
 from pitchscope.sources.tables import read_table
@@ -47,3 +50,10 @@ def test_imported_tables_agree_with_their_sources(spark, data_dir):
     moves = read_table(spark, root, "transfer_history").agg({"transfer_date": "max", "player_id": "sum"}).first()
     assert got["transfer_history", "player_id"]["total"] == moves["sum(player_id)"]
     assert got["transfer_history", "transfer_date"]["latest"].date() == moves["max(transfer_date)"]
+
+
+def test_values_are_counted_per_column(spark):
+    df = spark.createDataFrame([(0.0, "a"), (-0.0, None), (1.5, "a")], "x double, t string")
+    assert distinct_counts(df) == [2, 1] and distinct_counts(df.where("false")) == [0, 0]
+    counts = {tuple(r) for r in value_counts(df, [F.col("t"), F.col("t")]).collect()}
+    assert counts == {(k, v, n) for k in (0, 1) for v, n in (("a", 2), (None, 1))}
