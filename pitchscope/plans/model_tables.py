@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from pitchscope.functions.text import normalize_whitespace
+from pitchscope.operators.aggregates import distinct_counts
 from pitchscope.operators.relational import spread
 from pitchscope.plans.features import (FIRST_MODEL_SEASON, INJURY_METRICS, METRICS, with_label_season,
                                        with_transfer_season)
@@ -49,11 +50,12 @@ def model_tables(raw: dict[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
 
 def column_summary(df: DataFrame, model: str, table: str) -> DataFrame:
     """Per column: type, rows, nulls, distinct values and, for numbers, their sum."""
+    distinct = distinct_counts(df)
     numeric = [isinstance(f.dataType, NumericType) for f in df.schema]
     totals = df.agg(F.count(F.lit(1)).alias("rows"), *[
         F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
                  F.count_if(F.col(f.name).isNull()).alias("nulls"),
-                 F.count_distinct(F.col(f.name)).alias("distinct_values"),
+                 F.lit(distinct[i]).cast("bigint").alias("distinct_values"),
                  (F.sum(F.col(f.name).cast("double")) if number else F.lit(None).cast("double")).alias("total")).alias(f"c{i}")
         for i, (f, number) in enumerate(zip(df.schema, numeric, strict=True))])
     columns = F.explode(F.array(*[f"c{i}" for i in range(len(numeric))]))

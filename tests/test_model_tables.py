@@ -41,3 +41,9 @@ def test_csv_gives_what_parquet_gives(spark, data_dir, scale):
     assert len(want) == 2 + 5 + 14 + 3 + 2 + 3 + 14 + 3 + 4
     for mine, theirs in zip(sorted(got, key=str), sorted(want, key=str), strict=True):
         assert mine[:-1] == theirs[:-1] and mine[-1] == pytest.approx(theirs[-1])
+
+
+def test_long_tables_are_written_as_several_csv_files(spark, scratch_dir):
+    write_csv(spark.range(500_001).coalesce(1), scratch_dir + "/csv")
+    assert len([f for f in os.listdir(scratch_dir + "/csv") if f.endswith(".csv")]) == 2
+    assert read_csv_as(spark, scratch_dir + "/csv", spark.range(1).schema).distinct().count() == 500_001
