@@ -25,6 +25,8 @@ TREES = 12
 LEAF_ROWS, TASK_ROWS = 400, 20_000
 #: Rows on which the tops of the trees are fitted, at most.
 SAMPLE_ROWS = 100_000
+#: Rows, and pairs of neighbours, that one task of a shuffle gets, about.
+SHUFFLE_ROWS, SHUFFLE_PAIRS = 200_000, 2_000_000
 
 
 def _scores(points: np.ndarray, ids: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:
@@ -105,9 +107,13 @@ def neighbour_graph(rows: DataFrame, k: int, trees: int = TREES) -> DataFrame:
                     node = 2 * node + (_scores(values, own, (tree, level)) > cut[node])
                 yield pdf.assign(tree=np.int32(tree), node=node)
 
-    found = (rows.mapInPandas(place, "id long, features array<double>, tree int, node long").groupBy("tree", "node")
+    def tasks(count: int, each: int) -> int:
+        return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / each))
+
+    found = (rows.mapInPandas(place, "id long, features array<double>, tree int, node long")
+             .repartition(tasks(total * trees, SHUFFLE_ROWS), "tree", "node").groupBy("tree", "node")
              .applyInPandas(_nearest_in_leaves(k), "id long, neighbour_id long, distance double"))
     order = Window.partitionBy("id").orderBy("distance", "neighbour_id")
-    return (found.groupBy("id", "neighbour_id").agg(F.min("distance").alias("distance"))
+    return (found.repartition(tasks(total * trees * k, SHUFFLE_PAIRS), "id").groupBy("id", "neighbour_id").agg(F.min("distance").alias("distance"))
             .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
             .select("id", "rank", "neighbour_id", "distance"))
