@@ -25,6 +25,8 @@ NUMBERS = ("last_log", "last_change", "seasons_since", "age", "height", "days_mi
 SEED = 42
 #: Predictions are kept to whole cents.
 DECIMALS = 2
+#: Examples that one task of the fit holds, about.
+TASK_EXAMPLES = 200_000
 
 
 def season_of_day(day):
@@ -72,7 +74,10 @@ def market_value_forecast(spark: SparkSession, root: str) -> DataFrame:
     examples = forecast_examples(*(read_table(spark, root, t) for t in (
         "player_market_value", "player_performances", "player_injuries", "transfer_history", "player_profiles"))).checkpoint()
     # The fit then meets the examples in the same order, however the tables are stored.
-    known = examples.where(F.col("season") < LATEST_SEASON).repartition("player_id").sortWithinPartitions("player_id", "season")
+    known = examples.where(F.col("season") < LATEST_SEASON)
+    tasks = known.count() // TASK_EXAMPLES
+    many = tasks > spark.sparkContext.defaultParallelism
+    known = (known.repartition(tasks, "player_id") if many else known.repartition("player_id")).sortWithinPartitions("player_id", "season")
     model = Pipeline(stages=[
         StringIndexer(inputCol="position", outputCol="place", handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCol="place", outputCol="places"),
