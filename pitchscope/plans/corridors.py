@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +24,38 @@ def career_leagues(transfers: DataFrame, teams: DataFrame) -> DataFrame:
             .groupBy("player_id").agg(F.collect_set("league").alias("leagues")))
 
 
+def frequent_sets(baskets: DataFrame, items: str, total: int, one_in: int) -> DataFrame:
+    """Sorted sets of items that meet in at least one of ``one_in`` of the ``total`` baskets, and in how many (players).
+
+    Sets grow by one item at a time, and only from frequent sets, so the rows made are about
+    as many as the frequent sets that the baskets hold.
+    """
+    def frequent(sets: DataFrame) -> DataFrame:
+        return sets.groupBy("items").agg(F.count("*").alias("players")).where(F.col("players") * one_in >= total).checkpoint()
+
+    found = [frequent(baskets.select(F.explode(F.transform(items, lambda item: F.array(item))).alias("items")))]
+    # At most one_in times the mean size of a basket.
+    single = [r["items"][0] for r in found[0].collect()]
+    known = F.array_sort(F.array_intersect(items, F.array(*map(F.lit, single)).cast("array<string>")))
+    grown = baskets.select(F.array().cast("array<string>").alias("items"), known.alias("rest"))
+    while not found[-1].isEmpty():
+        longer = grown.select("items", "rest", F.posexplode("rest").alias("at", "next")).select(
+            F.concat("items", F.array("next")).alias("items"), F.expr("slice(rest, at + 2, size(rest))").alias("rest"))
+        grown = longer.join(F.broadcast(found[-1].select("items")), "items", "left_semi")
+        found.append(frequent(grown.select(F.explode(F.transform(
+            "rest", lambda item: F.concat("items", F.array(item)))).alias("items"))))
+    return reduce(DataFrame.unionByName, found)
+
+
 def association_rules(baskets: DataFrame, items: str, one_in: int = CAREERS_PER_RULE) -> DataFrame:
     """All rules with one consequent whose items meet in at least one of ``one_in`` baskets.
 
-    ``baskets`` has an array of distinct texts per row.  Frequent sets come from parallel
-    FP-growth; shares are ratios of whole counts.
+    ``baskets`` has an array of distinct texts per row.  Shares are ratios of whole counts.
     """
     ensure_checkpoint_dir(baskets.sparkSession)
     baskets = baskets.select(items).cache()
     total = baskets.count()
-    # A share slightly below the limit, so that rounding loses no set; the counts then decide.
-    sets = (FPGrowth(itemsCol=items, minSupport=(1 - 1e-9) / one_in).fit(baskets).freqItemsets
-            .where(F.col("freq") * one_in >= total)
-            .select(F.array_sort("items").alias("items"), F.col("freq").alias("players")).checkpoint())
+    sets = frequent_sets(baskets, items, total, one_in)
     baskets.unpersist()
     single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("players").alias("_with_consequent"))
     known = sets.select(F.col("items").alias("antecedent"), F.col("players").alias("_with_antecedent"))

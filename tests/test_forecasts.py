@@ -34,6 +34,12 @@ def test_rules_equal_plain_counting(spark, baskets):
     assert {(tuple(r[0]), r[1]): pytest.approx(tuple(r[2:])) for r in got} == want and len(got) == len(want)
 
 
+def test_frequent_sets_grow_from_frequent_items(spark):
+    baskets = spark.createDataFrame([(["c", "a", "b"],), (["b", "a"],), (["a", "d"],), ([],)], "items array<string>")
+    found = {(tuple(r["items"]), r["players"]) for r in corridors.frequent_sets(baskets, "items", 4, 2).collect()}
+    assert found == {(("a",), 3), (("b",), 2), (("a", "b"), 2)}
+
+
 def test_no_careers_have_no_rules(spark):
     assert corridors.association_rules(spark.createDataFrame([], "items array<string>"), "items").count() == 0
 
