@@ -143,6 +143,16 @@ def test_knn_visits_few_cells_of_clustered_rows(spark):
     assert compared < 60 * 600 / 3
 
 
+def test_parts_of_a_cell_hide_no_neighbour():
+    rng = np.random.default_rng(5)
+    rows, queries = rng.normal(size=(900, 6)).round(1), rng.normal(size=(80, 6)).round(1)
+    squares = ((queries[:, None] - rows) ** 2).sum(-1)
+    bound = np.where(np.arange(80) % 2, np.inf, np.sqrt(np.sort(squares, axis=1)[:, 2]))
+    query, _, found = knn._Cell(rows).nearest(queries, bound, 3)
+    assert query.tolist() == np.repeat(np.arange(80), 3).tolist()
+    assert found == pytest.approx(np.sort(squares, axis=1)[:, :3].ravel())
+
+
 def test_equal_rows_are_searched_once(spark, monkeypatch):
     searched, search = [], knn._search
 
