@@ -5,8 +5,8 @@ neighbours, and queries with equal features share their neighbours.  Some traini
 by a seeded hash, are the pivots; every training row is filed in the cell of its nearest pivot.
 A query first searches the cell of its own nearest pivot.  The k-th distance found there bounds
 how far its neighbours can be, and by the triangle inequality the query then visits only cells
-that may hold a row within that bound.  Within a cell the same rule applies once more to small
-parts of it.  Ties in distance go to the smaller training id, in the kernel and in the merge, so
+that may hold a row within that bound.  Within a cell it is compared only with the rows of small
+boxes within the bound.  Ties in distance go to the smaller training id, in the kernel and in the merge, so
 the result is exact and independent of pivots and partitioning.
 """
 
@@ -26,13 +26,15 @@ from pitchscope.session import ensure_checkpoint_dir
 
 NEIGHBOUR_SCHEMA = "id long, neighbour_id long, neighbour_label int, distance double"
 # Queries, and training rows, that one task compares with each other.
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 100_000
 # Queries of a block that are compared at once.
-CHUNK_ROWS = 16_384
+CHUNK_ROWS = 4096
+# Rows of a part of a cell, parts that are judged together, and axes that tell most rows apart.
+PART_ROWS, GROUP_PARTS, MAIN_AXES = 256, 8, 12
 # Pivots are the root of the number of training rows, but only FEW_PIVOTS until cells have
 # CELL_ROWS rows: each further cell costs a copy of the queries that visit it.  All pivots are
 # copied to every task, so there is a limit to them.
-FEW_PIVOTS, CELL_ROWS, MOST_PIVOTS = 64, 20_000, 4096
+FEW_PIVOTS, CELL_ROWS, MOST_PIVOTS = 64, 50_000, 4096
 # Share of the squares by which rounding may misplace a distance.
 ROUNDING = 1e-12
 
@@ -49,61 +51,98 @@ def _least_distance(far: np.ndarray, own: np.ndarray, between: np.ndarray, radiu
     return np.maximum(plane, far - radius - ROUNDING * (far + radius))
 
 
+def _squared_gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Squared distance of every point to every box."""
+    total = np.zeros((len(points), len(low)))
+    for d in range(points.shape[1]):
+        at = points[:, d, None]
+        gap = np.clip(at, low[:, d], high[:, d])
+        gap -= at
+        gap *= gap
+        total += gap
+    return total
+
+
+def _factors(rows: np.ndarray) -> np.ndarray:
+    """A point (x, 1) times these gives its squared distances less its own square, exact but for rounding."""
+    return np.vstack([-2 * rows.T, (rows ** 2).sum(1)])
+
+
 class _Cell:
-    """Training rows in small parts around some of them."""
+    """Training rows in small boxes, and these in larger ones.
+
+    The boxes, and most distances, are those of outlines: a row's place along the main axes of
+    the cell and its distance from their span.  Outlines are never farther apart than their rows.
+    """
 
     def __init__(self, rows: np.ndarray):
-        self.rows = rows
-        self.pivots = np.unique(rows[::math.isqrt(len(rows))], axis=0)
-        far = _distances(rows, self.pivots)
-        part = far.argmin(1)
-        self.radius = np.zeros(len(self.pivots))
-        np.maximum.at(self.radius, part, far.min(1))
-        self.between = _distances(self.pivots, self.pivots)
-        self.parts = np.split(np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=len(self.pivots)))[:-1])
-        lengths = (rows ** 2).sum(1)
-        self.longest = lengths.max()
-        # A query (x, 1) times these gives its squared distances less its own square, exact but for rounding.
-        self.factors = [np.vstack([-2 * rows[own].T, lengths[own]]) for own in self.parts]
+        self.rows, self.centre = rows, rows.mean(0)
+        near = rows - self.centre
+        spread = near.T @ near
+        self.axes = np.linalg.eigh(spread)[1][:, ::-1] if np.isfinite(spread).all() else np.eye(len(spread))
+        self.longest = (near ** 2).sum(1).max()
+        outlines = self._outlines(near)
+        self.parts, left = [], [np.arange(len(rows))]
+        while left:
+            own = left.pop()
+            if len(own) <= PART_ROWS:
+                self.parts.append(own)
+                continue
+            middle, widest = len(own) // 2, outlines[own].var(0).argmax()
+            left += np.split(own[np.argpartition(outlines[own, widest], middle)], [middle])
+        self.low = np.array([outlines[own].min(0) for own in self.parts])
+        self.high = np.array([outlines[own].max(0) for own in self.parts])
+        self.factors = [_factors(outlines[own]) for own in self.parts]
+        # Parts that follow each other lie side by side.
+        self.groups = [slice(s, s + GROUP_PARTS) for s in range(0, len(self.parts), GROUP_PARTS)]
+        self.group_low = np.array([self.low[group].min(0) for group in self.groups])
+        self.group_high = np.array([self.high[group].max(0) for group in self.groups])
+
+    def _outlines(self, near: np.ndarray) -> np.ndarray:
+        turned = near @ self.axes
+        return np.column_stack([turned[:, :MAIN_AXES], np.linalg.norm(turned[:, MAIN_AXES:], axis=1)])
+
+    def _first_limit(self, near: np.ndarray, outlines: np.ndarray, least: np.ndarray, k: int) -> np.ndarray:
+        """Squared distance of each query's k-th nearest row in a part close to it."""
+        limit, closest = np.full(len(near), np.inf), least.argmin(1)
+        for g in np.unique(closest):
+            asked, group = np.flatnonzero(closest == g), self.groups[g]
+            part = group.start + _squared_gaps(outlines[asked], self.low[group], self.high[group]).argmin(1)
+            for p in np.unique(part):
+                who, rows = asked[part == p], self.parts[p]
+                if len(rows) >= k:
+                    squares = np.column_stack([near[who], np.ones(len(who))]) @ _factors(self.rows[rows] - self.centre)
+                    limit[who] = np.partition(squares, k - 1, axis=1)[:, k - 1] + (near[who] ** 2).sum(1)
+        return limit
 
     def nearest(self, queries: np.ndarray, bound: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, row and squared distance of the k nearest rows of each query, without some beyond its bound."""
-        lengths = (queries ** 2).sum(1)
-        slack = 10 * ROUNDING * (lengths + self.longest)
-        extended = np.column_stack([queries, np.ones(len(queries))])
+        near = queries - self.centre
+        outlines = self._outlines(near)
+        slack = 10 * ROUNDING * ((near ** 2).sum(1) + self.longest)
         limit = bound ** 2 * (1 + 10 * ROUNDING) + slack
-        far = _distances(queries, self.pivots)
-        if len(self.pivots) >= k:
-            limit = np.minimum(limit, np.partition(far, k - 1, axis=1)[:, k - 1] ** 2 + slack)
-        own = far.argmin(1)
-        least = np.maximum(_least_distance(far, own, self.between, self.radius), 0) ** 2
-        # The nearest parts first, since they lower the limit for all others.
-        first = np.argsort(far, axis=1)[:, :3]
-        found = [np.zeros((3, 0))]
-        for step in range(first.shape[1] + 1):
-            if step < first.shape[1]:
-                asked, part = np.arange(len(queries)), first[:, step]
-                open_ = least[asked, part] <= limit
-                asked, part = asked[open_], part[open_]
-                least[asked, part] = np.inf
-            else:
-                asked, part = np.nonzero((least <= limit[:, None]) & np.isfinite(least))
-            order = np.argsort(part, kind="stable")
-            for group in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-                if len(group) == 0:
-                    continue
-                who, rows = asked[group], self.parts[part[group[0]]]
-                squares = extended[who] @ self.factors[part[group[0]]]
-                if step < first.shape[1] and len(rows) >= k:
-                    limit[who] = np.minimum(limit[who], np.partition(squares, k - 1, axis=1)[:, k - 1] + lengths[who] + 2 * slack[who])
-                at, to = np.divmod(np.flatnonzero(squares <= (limit[who] - lengths[who])[:, None]), len(rows))
-                found.append(np.stack([who[at], rows[to], squares[at, to] + lengths[who[at]]]))
-        query, row, squares = np.concatenate(found, axis=1)
-        query, row = query.astype(np.int64), row.astype(np.int64)
+        least = _squared_gaps(outlines, self.group_low, self.group_high)
+        open_ = np.flatnonzero(np.isinf(bound))
+        if len(open_):
+            limit[open_] = self._first_limit(near[open_], outlines[open_], least[open_], k) + 2 * slack[open_]
+        extended = np.column_stack([outlines, np.ones(len(queries))])
+        within = limit + slack - (outlines ** 2).sum(1)
+        found = [np.zeros((2, 0), np.int64)]
+        for g, group in enumerate(self.groups):
+            asked = np.flatnonzero(least[:, g] <= limit)
+            reached = _squared_gaps(outlines[asked], self.low[group], self.high[group]) <= limit[asked, None]
+            for p, reach in enumerate(reached.T, group.start):
+                who, rows = asked[reach], self.parts[p]
+                at, to = np.divmod(np.flatnonzero(extended[who] @ self.factors[p] <= within[who, None]), len(rows))
+                found.append(np.stack([who[at], rows[to]]))
+        query, row = np.concatenate(found, axis=1)
+        squares = np.zeros(len(query))
+        for s in range(0, len(query), CHUNK_ROWS):
+            own = slice(s, s + CHUNK_ROWS)
+            apart = queries[query[own]] - self.rows[row[own]]
+            squares[own] = np.einsum("ij,ij->i", apart, apart)
         kept = squares <= limit[query] + slack[query]
-        query, row = query[kept], row[kept]
-        apart = queries[query] - self.rows[row]
-        squares = np.einsum("ij,ij->i", apart, apart)
+        query, row, squares = query[kept], row[kept], squares[kept]
         order = np.lexsort((row, squares, query))
         query, row, squares = query[order], row[order], squares[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
@@ -234,7 +273,8 @@ def knn_join(spark: SparkSession, queries: DataFrame, train: DataFrame, k: int =
     visits = cells_in_reach(placed.join(bounds, "id", "left"), pivots, radius, k).checkpoint()
     found = (home.unionByName(_search(visits, filed, k, block_rows))
              .withColumn("rank", F.row_number().over(w).cast("int"))
-             .filter(F.col("rank") <= k).withColumnRenamed("id", "_asked"))
+             .filter(F.col("rank") <= k).withColumnRenamed("id", "_asked")
+             .checkpoint())  # so that callers who read the neighbours twice search once
     equal = queries.select("id", "features").join(asked.withColumnRenamed("id", "_asked"), "features").select("id", "_asked")
     return equal.join(found, "_asked").drop("_asked")
 

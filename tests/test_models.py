@@ -153,6 +153,41 @@ def test_parts_of_a_cell_hide_no_neighbour():
     assert found == pytest.approx(np.sort(squares, axis=1)[:, :3].ravel())
 
 
+def test_boxes_of_a_cell_hide_no_neighbour(monkeypatch):
+    monkeypatch.setattr(knn, "PART_ROWS", 16)
+    rng = np.random.default_rng(8)
+    spread = np.linspace(3, 0.1, 20)
+    rows, queries = ((rng.normal(size=(n, 20)) * spread).round() + 1000 for n in (1500, 90))
+    rows[:300] = rows[0]
+    squares = ((queries[:, None] - rows) ** 2).sum(-1)
+    order = np.argsort(squares, axis=1, kind="stable")[:, :3]
+    bound = np.where(np.arange(90) % 2, np.inf, np.sqrt(np.take_along_axis(squares, order, 1)[:, 2]))
+    query, row, found = knn._Cell(rows).nearest(queries, bound, 3)
+    assert query.tolist() == np.repeat(np.arange(90), 3).tolist()
+    assert row.tolist() == order.ravel().tolist()
+    assert found == pytest.approx(np.take_along_axis(squares, order, 1).ravel())
+
+
+def test_neighbours_read_twice_are_searched_once(spark, monkeypatch):
+    searches, kernel = spark.sparkContext.accumulator(0), knn._nearest_kernel
+
+    def counting(k):
+        search = kernel(k)
+
+        def counted(q, t):
+            searches.add(1)
+            return search(q, t)
+        return counted
+
+    monkeypatch.setattr(knn, "_nearest_kernel", counting)
+    tdf = spark.range(90).selectExpr("id", "cast(id % 2 as int) label", "array(double(id), 0D) features")
+    got = knn_join(spark, spark.range(20).selectExpr("id", "array(id + 0.2D, 1D) features"), tdf, k=3)
+    assert got.count() == 60
+    before = searches.value
+    assert before > 0 and len(got.collect()) == 60
+    assert searches.value == before
+
+
 def test_equal_rows_are_searched_once(spark, monkeypatch):
     searched, search = [], knn._search
 
