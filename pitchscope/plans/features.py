@@ -185,8 +185,9 @@ def transfer_target_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _season_window(df: DataFrame, cutoff: int) -> DataFrame:
-    lo = max(FIRST_MODEL_SEASON, cutoff - 5)
-    return with_label_season(df).filter(F.col("season_year").between(lo, cutoff))
+    # One list of seasons instead of bounds: Spark parses the label anew for every comparison.
+    seasons = range(max(FIRST_MODEL_SEASON, cutoff - 5), min(cutoff, LATEST_SEASON) + 1)
+    return df.withColumn("season_year", season_from_label("season_name")).filter(F.col("season_year").isin(*seasons))
 
 
 def _transferred(transfers: DataFrame, target: int) -> DataFrame:

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from pitchscope.functions.seasons import season_from_date, season_from_label
 from pitchscope.functions.text import (coerce_numeric, fee_in_euros, normalize_whitespace,
                                       split_distinct)
+from pitchscope.plans.features import _season_window
 
 
 def _one_col(spark, values, ddl="v string"):
@@ -41,6 +42,14 @@ def test_season_from_label(spark):
     assert got == [2025, 2019, 2000, 2099, 2020, None, 2020, None, None]
 
 
+def test_season_window_parses_each_label_once(spark):
+    labels = F.format_string("%02d/%02d", F.col("id") + 17, F.col("id") + 18).alias("season_name")
+    window = _season_window(spark.range(10).select("id", labels), 2025)
+    assert sorted(r["season_year"] for r in window.collect()) == [2020, 2021, 2022, 2023, 2024, 2025]
+    plan = window._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [line.count("regexp_extract") for line in plan if "Filter" in line] == [1]
+
+
 def test_split_distinct(spark):
     # made-up citizenship texts: repeated entry, trailing spaces, inner single space
     df = _one_col(spark, ["B  A  B  C", None, "Côte d'Ivoire  France ", "   "])
