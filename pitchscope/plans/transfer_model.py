@@ -69,8 +69,10 @@ def split_table(spark: SparkSession, root: str, features: DataFrame | None = Non
     stored = table.read()
     if stored is not None:
         return stored
-    feats = features if features is not None else transfer_feature_table(spark, root)
-    split = split_rows(knn_input(feats), "id", "label", seed=SEED)
+    if features is None:
+        ensure_checkpoint_dir(spark)
+        features = transfer_feature_table(spark, root).checkpoint()  # read twice: to count the rows and to deal them out
+    split = split_rows(knn_input(features), "id", "label", seed=SEED)
     return table.commit(split.select("id", "label", "split", "features"))
 
 

@@ -11,6 +11,7 @@ from pitchscope.operators.knn import cells_in_reach, draw_pivots, file_by_pivot,
 from pitchscope.operators.metrics import accuracy_f1, classification_report, confusion_matrix
 from pitchscope.operators.sampling import split_sizes, stratified_split
 from pitchscope.operators.scaling import fit_standardizer, minmax_scale, standardize
+from pitchscope.plans import transfer_model
 
 
 def _points(spark, values):
@@ -203,6 +204,23 @@ def test_equal_rows_are_searched_once(spark, monkeypatch):
     assert searched[0] == (2, 9)
 
 
+def test_features_are_made_once_for_the_split(spark, data_dir, scratch_dir, monkeypatch):
+    made, table = spark.sparkContext.accumulator(0), transfer_model.transfer_feature_table
+
+    def counting(session, root):
+        features = table(session, root)
+
+        def count(batches):
+            for batch in batches:
+                made.add(batch.num_rows)
+                yield batch
+        return features.mapInArrow(count, features.schema)
+
+    monkeypatch.setattr(transfer_model, "transfer_feature_table", counting)
+    monkeypatch.setattr(transfer_model, "files_digest", lambda *_: scratch_dir.rpartition("-")[2])  # nothing stored yet
+    assert transfer_model.split_table(spark, f"{data_dir}/sf0.001").count() == made.value > 0
+
+
 def test_vote_ties(spark):
     nb = spark.createDataFrame([(1, 1, 1, 1.0), (1, 2, 0, 2.0)],
                                "id long, rank int, neighbour_label int, distance double")
