@@ -221,6 +221,11 @@ def cells_in_reach(queries: DataFrame, pivots: np.ndarray, radius: np.ndarray, k
     return queries.mapInPandas(visit, "id long, features array<double>, cell int, bound double")
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    """``rows`` with a digest of their features, by which equal ones are sorted together faster than by the vectors."""
+    return rows.withColumn("_key", F.xxhash64("features"))
+
+
 def _search(visits: DataFrame, filed: DataFrame, k: int, block_rows: int) -> DataFrame:
     """The k nearest rows of each visited cell; crowded cells are cut into blocks on both sides."""
     def blocks(rows: DataFrame, name: str) -> DataFrame:
@@ -252,8 +257,8 @@ def knn_join(spark: SparkSession, queries: DataFrame, train: DataFrame, k: int =
     neighbours; an empty training set gives no rows.
     """
     ensure_checkpoint_dir(spark)
-    train = (top_k_per_group(train.select("id", "label", "features"), ["features"], [F.col("id")], k)
-             .drop("rank").checkpoint())
+    train = (top_k_per_group(_keyed(train.select("id", "label", "features")), ["_key", "features"], [F.col("id")], k)
+             .drop("rank", "_key").checkpoint())
     rows = train.count()
     if rows == 0:
         return spark.createDataFrame([], NEIGHBOUR_SCHEMA + ", rank int")
@@ -263,8 +268,8 @@ def knn_join(spark: SparkSession, queries: DataFrame, train: DataFrame, k: int =
     for cell, reach in filed.groupBy("cell").agg(F.max("reach")).collect():  # one row per pivot
         radius[cell] = reach
     # One query for all with equal features, under the smallest of their ids.
-    asked = queries.groupBy("features").agg(F.min("id").alias("id")).select("id", "features").checkpoint()
-    placed = file_by_pivot(asked, pivots).drop("reach").checkpoint()
+    asked = _keyed(queries).groupBy("_key", "features").agg(F.min("id").alias("id")).checkpoint()
+    placed = file_by_pivot(asked.select("id", "features"), pivots).drop("reach").checkpoint()
     home = _search(placed.withColumn("bound", F.lit(None).cast("double")), filed, k, block_rows).checkpoint()
     w = Window.partitionBy("id").orderBy("distance", "neighbour_id")
     bounds = (home.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") == k)
@@ -275,7 +280,8 @@ def knn_join(spark: SparkSession, queries: DataFrame, train: DataFrame, k: int =
              .withColumn("rank", F.row_number().over(w).cast("int"))
              .filter(F.col("rank") <= k).withColumnRenamed("id", "_asked")
              .checkpoint())  # so that callers who read the neighbours twice search once
-    equal = queries.select("id", "features").join(asked.withColumnRenamed("id", "_asked"), "features").select("id", "_asked")
+    equal = (_keyed(queries.select("id", "features"))
+             .join(asked.withColumnRenamed("id", "_asked"), ["_key", "features"]).select("id", "_asked"))
     return equal.join(found, "_asked").drop("_asked")
 
 

@@ -204,6 +204,21 @@ def test_equal_rows_are_searched_once(spark, monkeypatch):
     assert searched[0] == (2, 9)
 
 
+def test_equal_rows_are_sorted_together_by_a_number(spark, monkeypatch):
+    grouped, top = [], knn.top_k_per_group
+
+    def noting(rows, group, *rest):
+        grouped.append(dict(rows.dtypes)[group[0]])
+        return top(rows, group, *rest)
+
+    monkeypatch.setattr(knn, "top_k_per_group", noting)
+    tdf = spark.range(9).selectExpr("id", "0 label", "array(0D, double(id % 3)) features")
+    qdf = spark.range(4).selectExpr("id", "array(if(id % 2 = 0, 0D, -0D), 0D) features")  # both zeros are equal
+    got = {(r["id"], r["rank"]): r["neighbour_id"] for r in knn_join(spark, qdf, tdf, k=2).collect()}
+    assert got == {(q, n + 1): 3 * n for q in range(4) for n in range(2)}
+    assert grouped == ["bigint"]
+
+
 def test_features_are_made_once_for_the_split(spark, data_dir, scratch_dir, monkeypatch):
     made, table = spark.sparkContext.accumulator(0), transfer_model.transfer_feature_table
 
