@@ -15,11 +15,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pitchscope.operators.blocks import matrix
 from pitchscope.operators.relational import top_k_per_group
 from pitchscope.operators.sampling import seeded_top_n
 from pitchscope.session import ensure_checkpoint_dir
@@ -149,21 +149,32 @@ class _Cell:
         return query[rank < k], row[rank < k], squares[rank < k]
 
 
+def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The equally long lists of an Arrow column as a matrix, without a Python object per row."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(column), -1) if len(column) else np.zeros((0, 0))
+
+
+def _bounds(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Distances of an Arrow column, infinite where null."""
+    return column.cast(pa.float64()).fill_null(np.inf).to_numpy()
+
+
 def _nearest_kernel(k: int):
-    def kernel(q, t):
-        if len(q) == 0 or len(t) == 0:
-            return pd.DataFrame({"id": [], "neighbour_id": [], "neighbour_label": [], "distance": []})
-        t = t.sort_values("id", kind="stable")  # of equally near rows the first has the smallest id
-        cell, found = _Cell(matrix(t, "features")), []
-        for own in _chunks([q], CHUNK_ROWS):
-            query, row, squares = cell.nearest(matrix(own, "features"), own["bound"].fillna(np.inf).to_numpy(np.float64), k)
-            found.append(pd.DataFrame({
-                "id": own["id"].to_numpy(dtype=np.int64)[query],
-                "neighbour_id": t["id"].to_numpy(dtype=np.int64)[row],
-                "neighbour_label": t["label"].to_numpy(dtype=np.int32)[row],
-                "distance": np.sqrt(squares),
-            }))
-        return pd.concat(found)
+    def kernel(q: pa.Table, t: pa.Table) -> pa.Table:
+        found = [[np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0)]]
+        if len(q) and len(t):
+            t = t.sort_by("id")  # of equally near rows the first has the smallest id
+            cell, queries, bound = _Cell(_vectors(t["features"])), _vectors(q["features"]), _bounds(q["bound"])
+            asked, ids, labels = q["id"].to_numpy(), t["id"].to_numpy(), t["label"].to_numpy()
+            for s in range(0, len(q), CHUNK_ROWS):
+                own = slice(s, s + CHUNK_ROWS)
+                query, row, squares = cell.nearest(queries[own], bound[own], k)
+                found.append([asked[own][query], ids[row], labels[row].astype(np.int32), np.sqrt(squares)])
+        return pa.table([np.concatenate(column) for column in zip(*found)],
+                        names=["id", "neighbour_id", "neighbour_label", "distance"])
     return kernel
 
 
@@ -176,9 +187,9 @@ def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _chunks(batches, rows: int = 1024):
-    for pdf in batches:
-        for s in range(0, len(pdf), rows):
-            yield pdf.iloc[s:s + rows]
+    for batch in batches:
+        for s in range(0, len(batch), rows):
+            yield batch.slice(s, rows)
 
 
 def draw_pivots(train: DataFrame, rows: int) -> np.ndarray:
@@ -191,12 +202,12 @@ def draw_pivots(train: DataFrame, rows: int) -> np.ndarray:
 def file_by_pivot(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     """``rows`` (with features) and the cell of the nearest pivot and its distance (reach)."""
     def assign(batches):
-        for pdf in _chunks(batches):
-            far = _distances(matrix(pdf, "features"), pivots)
-            yield pdf.assign(cell=far.argmin(1).astype(np.int32), reach=far.min(1))
+        for batch in _chunks(batches):
+            far = _distances(_vectors(batch["features"]), pivots)
+            yield pa.RecordBatch.from_arrays([*batch.columns, far.argmin(1).astype(np.int32), far.min(1)],
+                                             names=[*batch.schema.names, "cell", "reach"])
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    return rows.mapInPandas(assign, f"{schema}, cell int, reach double")
+    return rows.mapInArrow(assign, StructType(list(rows.schema)).add("cell", "integer").add("reach", "double"))
 
 
 def cells_in_reach(queries: DataFrame, pivots: np.ndarray, radius: np.ndarray, k: int) -> DataFrame:
@@ -209,16 +220,17 @@ def cells_in_reach(queries: DataFrame, pivots: np.ndarray, radius: np.ndarray, k
     between = _distances(pivots, pivots)
 
     def visit(batches):
-        for pdf in _chunks(batches):
-            far, own = _distances(matrix(pdf, "features"), pivots), pdf["cell"].to_numpy()
-            bound = pdf["bound"].fillna(np.inf).to_numpy(dtype=np.float64)
+        for batch in _chunks(batches):
+            far, own, bound = _distances(_vectors(batch["features"]), pivots), batch["cell"].to_numpy(), _bounds(batch["bound"])
             if len(pivots) >= k:
                 bound = np.minimum(bound, np.partition(far, k - 1, axis=1)[:, k - 1])
             least = _least_distance(far, own, between, radius)
             row, cell = np.nonzero((least <= bound[:, None] * (1 + 1e-12)) & (np.arange(len(pivots)) != own[:, None]))
-            yield pdf.iloc[row][["id", "features"]].assign(cell=cell.astype(np.int32), bound=bound[row])
+            yield pa.RecordBatch.from_arrays([*batch.select(["id", "features"]).take(pa.array(row)).columns,
+                                              cell.astype(np.int32), bound[row]], names=["id", "features", "cell", "bound"])
 
-    return queries.mapInPandas(visit, "id long, features array<double>, cell int, bound double")
+    return queries.mapInArrow(visit, StructType([queries.schema["id"], queries.schema["features"]])
+                              .add("cell", "integer").add("bound", "double"))
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
@@ -244,7 +256,7 @@ def _search(visits: DataFrame, filed: DataFrame, k: int, block_rows: int) -> Dat
     right = (filed.join(plan, "cell").withColumn("t", block("train_blocks")).withColumn("q", every("query_blocks"))
              .select("cell", "q", "t", "id", "label", "features"))
     return (left.groupBy("cell", "q", "t").cogroup(right.groupBy("cell", "q", "t"))
-            .applyInPandas(_nearest_kernel(k), NEIGHBOUR_SCHEMA))
+            .applyInArrow(_nearest_kernel(k), NEIGHBOUR_SCHEMA))
 
 
 def knn_join(spark: SparkSession, queries: DataFrame, train: DataFrame, k: int = 3,

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,6 +170,18 @@ def test_boxes_of_a_cell_hide_no_neighbour(monkeypatch):
     assert found == pytest.approx(np.take_along_axis(squares, order, 1).ravel())
 
 
+def test_search_takes_features_as_arrow_columns():
+    features = pa.array([[9.0, 9.0], [0.0, 1.0], [3.0, None]])
+    assert knn._vectors(features.slice(1, 1)).tolist() == [[0.0, 1.0]]
+    assert np.isnan(knn._vectors(pa.chunked_array([features[:1], features[2:]]))[1]).tolist() == [False, True]
+    train = pa.table({"id": [7, 5, 6], "label": pa.array([1, 0, 0], pa.int32()), "features": [[0.0, 0.0], [0.0, 0.0], [4.0, 3.0]]})
+    queries = pa.table({"id": [1], "features": [[0.0, 0.0]], "bound": pa.array([None], pa.float64())})
+    found = knn._nearest_kernel(3)(queries, train)
+    assert found.to_pydict() == {"id": [1, 1, 1], "neighbour_id": [5, 7, 6], "neighbour_label": [0, 1, 0],
+                                 "distance": [0.0, 0.0, 5.0]}
+    assert knn._nearest_kernel(3)(queries, train[:0]).num_rows == 0
+
+
 def test_neighbours_read_twice_are_searched_once(spark, monkeypatch):
     searches, kernel = spark.sparkContext.accumulator(0), knn._nearest_kernel
 
