@@ -35,35 +35,39 @@ def stratified_split(df: DataFrame, id_col: str, label_col: str, seed: int = 42,
                      weights: Sequence[int] = (7, 2, 1)) -> DataFrame:
     """Exact stratified train/validation/test split; adds a ``split`` column.
 
-    Rows are ranked within their class by a seeded hash of the id.  The rank
-    is computed without a window over a whole class (which would put every
-    row of a class in one task): rows fall into 2^15 hash buckets, bucket
-    sizes give broadcast cumulative offsets, and only a bucket is ranked by
-    a window.  The first ``train`` ranks of a class go to train, the next
-    ``test`` ranks to test, the rest to validation.
+    Rows are ranked within their class by a seeded hash of the id.  The first
+    ``train`` ranks of a class go to train, the next ``test`` ranks to test, the
+    rest to validation.  Rows fall into 2^15 hash buckets, whose sizes give the
+    ranks that each holds.  Nearly all buckets lie within one part, so their rows
+    are dealt out where they are; only the buckets at a boundary are ranked by a
+    window.
     """
     h = F.shiftrightunsigned(seeded_hash(seed, "stratified-split", F.col(id_col)), 1)
     keyed = df.withColumn("_h", h).withColumn(
         "_b", F.shiftright(F.col("_h"), 63 - _BUCKET_BITS).cast("int"))
-    sizes = (keyed.groupBy(label_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
-             .withColumn("_off", F.sum("_n").over(
-                 Window.partitionBy(label_col).orderBy("_b")
-                 .rowsBetween(Window.unboundedPreceding, -1)))
-             .withColumn("_class_n", F.sum("_n").over(Window.partitionBy(label_col)))
-             .select(label_col, "_b", F.coalesce("_off", F.lit(0)).alias("_off"), "_class_n"))
-    w = Window.partitionBy(label_col, "_b").orderBy("_h", id_col)
-    ranked = (keyed.withColumn("_r", F.row_number().over(w) - 1)
-              .join(F.broadcast(sizes), [label_col, "_b"], "inner")
-              .withColumn("_rank", F.col("_off") + F.col("_r")))
     total = sum(weights)
     n = F.col("_class_n")
     train = F.floor(n * weights[0] / total)
     rest = n - train
     test = F.ceil(rest * weights[2] / (weights[1] + weights[2]))
-    split = (F.when(F.col("_rank") < train, F.lit("train"))
-             .when(F.col("_rank") < train + test, F.lit("test"))
-             .otherwise(F.lit("validation")))
-    return ranked.withColumn("split", split).drop("_h", "_b", "_r", "_off", "_class_n", "_rank")
+
+    def part(rank: Column) -> Column:
+        return (F.when(rank < train, F.lit("train")).when(rank < train + test, F.lit("test"))
+                .otherwise(F.lit("validation")))
+
+    sizes = (keyed.groupBy(label_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_off", F.coalesce(F.sum("_n").over(
+                 Window.partitionBy(label_col).orderBy("_b")
+                 .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .withColumn("_class_n", F.sum("_n").over(Window.partitionBy(label_col)))
+             .select(label_col, "_b", "_off", "_class_n", part(F.col("_off")).alias("split"),
+                     part(F.col("_off") + F.col("_n") - 1).alias("_last")))
+    placed = keyed.join(F.broadcast(sizes), [label_col, "_b"], "inner")
+    w = Window.partitionBy(label_col, "_b").orderBy("_h", id_col)
+    parted = (placed.filter(F.col("split") != F.col("_last"))
+              .withColumn("split", part(F.col("_off") + F.row_number().over(w) - 1)))
+    return (placed.filter(F.col("split") == F.col("_last")).unionByName(parted)
+            .select(*df.columns, "split"))
 
 
 def seeded_top_n(df: DataFrame, id_col: str, n: int, seed: int, tag: str) -> DataFrame:

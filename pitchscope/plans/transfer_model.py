@@ -83,10 +83,13 @@ def prepare(spark: SparkSession, root: str, features: DataFrame | None = None) -
     return SplitRun(labelled, st)
 
 
+def nearest_train_rows(spark: SparkSession, run: SplitRun, k: int = K) -> DataFrame:
+    return knn_join(spark, run.queries().select("id", "features"), run.train().select("id", "label", "features"), k)
+
+
 def neighbours(spark: SparkSession, run: SplitRun, k: int = K) -> DataFrame:
-    q = run.queries().select("id", "split", "features")
-    nb = knn_join(spark, q.select("id", "features"), run.train().select("id", "label", "features"), k)
-    return nb.join(q.select("id", "split"), "id", "inner").select(
+    """The nearest train rows with the split of the row that they are nearest to."""
+    return nearest_train_rows(spark, run, k).join(run.queries().select("id", "split"), "id", "inner").select(
         "id", "split", "rank", "neighbour_id", "neighbour_label", "distance")
 
 
@@ -99,7 +102,7 @@ def classify(run: SplitRun, nb: DataFrame) -> DataFrame:
 
 def predictions(spark: SparkSession, root: str) -> DataFrame:
     run = prepare(spark, root)
-    return classify(run, neighbours(spark, run))
+    return classify(run, nearest_train_rows(spark, run))
 
 
 # ---------------------------------------------------------------- jobs
@@ -202,7 +205,7 @@ def transfer_knn_predict(spark: SparkSession, root: str) -> DataFrame:
     predictions and evaluation.  Writes the features, the predictions and the model."""
     feats = publish(spark, transfer_feature_table(spark, root), "transfer_features", root)
     run = prepare(spark, root, feats)
-    pred = publish(spark, classify(run, neighbours(spark, run)), "transfer_predictions", root)
+    pred = publish(spark, classify(run, nearest_train_rows(spark, run)), "transfer_predictions", root)
     store_model(spark, root, run)
     acc = metrics.accuracy_f1(pred)
     report = metrics.classification_report(pred)
