@@ -186,6 +186,23 @@ def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(total)
 
 
+def _nearest_pivot(rows: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest pivot of every row, and its distance.
+
+    A product of matrices tells the nearest pivot; only rows for which its rounding leaves a
+    choice are compared with all pivots again.
+    """
+    near, around = rows - pivots.mean(0), pivots - pivots.mean(0)
+    squares = near @ (-2 * around.T) + (around ** 2).sum(1)
+    cell = squares.argmin(1)
+    slack = ROUNDING * ((near ** 2).sum(1) + (around ** 2).sum(1).max())
+    clear = (squares <= (squares.min(1) + slack)[:, None]).sum(1) == 1
+    reach = np.sqrt(((rows - pivots[cell]) ** 2).sum(1))
+    far = _distances(rows[~clear], pivots)
+    cell[~clear], reach[~clear] = far.argmin(1), far.min(1)
+    return cell, reach
+
+
 def _chunks(batches, rows: int = 1024):
     for batch in batches:
         for s in range(0, len(batch), rows):
@@ -203,8 +220,8 @@ def file_by_pivot(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     """``rows`` (with features) and the cell of the nearest pivot and its distance (reach)."""
     def assign(batches):
         for batch in _chunks(batches):
-            far = _distances(_vectors(batch["features"]), pivots)
-            yield pa.RecordBatch.from_arrays([*batch.columns, far.argmin(1).astype(np.int32), far.min(1)],
+            cell, reach = _nearest_pivot(_vectors(batch["features"]), pivots)
+            yield pa.RecordBatch.from_arrays([*batch.columns, cell.astype(np.int32), reach],
                                              names=[*batch.schema.names, "cell", "reach"])
 
     return rows.mapInArrow(assign, StructType(list(rows.schema)).add("cell", "integer").add("reach", "double"))

@@ -152,6 +152,18 @@ def test_knn_visits_few_cells_of_clustered_rows(spark):
     assert compared < 60 * 600 / 3
 
 
+def test_rows_are_filed_by_a_product_and_compared_again_only_when_close(monkeypatch):
+    rng, compared, distances = np.random.default_rng(4), [], knn._distances
+    pivots = rng.integers(0, 4, size=(9, 5)) + 1e6
+    halfway = (pivots[0] + pivots[1:4]) / 2
+    rows = np.vstack([rng.normal(size=(500, 5)) * 1e4 + 1e6, pivots, halfway])
+    monkeypatch.setattr(knn, "_distances", lambda some, all_: compared.append(len(some)) or distances(some, all_))
+    cell, reach = knn._nearest_pivot(rows, pivots)
+    far = distances(rows, pivots)
+    assert cell.tolist() == far.argmin(1).tolist() and reach == pytest.approx(far.min(1))
+    assert compared[0] < 50
+
+
 def test_parts_of_a_cell_hide_no_neighbour():
     rng = np.random.default_rng(5)
     rows, queries = rng.normal(size=(900, 6)).round(1), rng.normal(size=(80, 6)).round(1)
