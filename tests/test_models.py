@@ -261,6 +261,13 @@ def test_features_are_made_once_for_the_split(spark, data_dir, scratch_dir, monk
     assert transfer_model.split_table(spark, f"{data_dir}/sf0.001").count() == made.value > 0
 
 
+def test_predictions_need_no_split_of_each_neighbour(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(transfer_model, "neighbours", None)
+    root = f"{data_dir}/sf0.001"
+    asked = transfer_model.split_table(spark, root).filter("split != 'train'").count()
+    assert transfer_model.predictions(spark, root).filter("predicted IS NOT NULL").count() == asked > 0
+
+
 def test_vote_ties(spark):
     nb = spark.createDataFrame([(1, 1, 1, 1.0), (1, 2, 0, 2.0)],
                                "id long, rank int, neighbour_label int, distance double")
